@@ -75,17 +75,25 @@ def order_scores(scores: DataFrame) -> DataFrame:
     return with_sorted_position(keyed, "doc_key", "rank").select("rank", "doc_key", "doc_id", "word", "tfidf")
 
 
-def with_sorted_position(df: DataFrame, sort_col: str, position_col: str) -> DataFrame:
+def with_sorted_position(df: DataFrame, sort_col: str, position_col: str, partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in ascending `sort_col` order; keys must be unique.
 
-    `orderBy` range-partitions and sorts the rows. `monotonically_increasing_id`
-    then holds the partition index in its upper 31 bits and the row's place in
-    the partition in the lower 33, so each position is that place plus the
-    number of rows in earlier partitions. Only one count per partition is
-    gathered; no window runs over all rows.
+    The rows are range-partitioned into a fixed number of partitions (the
+    session's shuffle partitions unless given; an explicit count is never
+    coalesced, so every reader of the exchange sees the same partitions) and
+    sorted within each. A row's position is its place in its partition, from
+    the lower 33 bits of `monotonically_increasing_id`, plus the number of
+    rows in earlier partitions. Only one count per partition is gathered; no
+    window runs over all rows.
     """
-    sorted_df = df.orderBy(sort_col).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.withColumn("_pid", F.shiftright("_mid", 33))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_df = (
+        df.repartitionByRange(n, sort_col)
+        .sortWithinPartitions(sort_col)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
