@@ -20,6 +20,8 @@ class Corpus:
     """`(doc_id, text)`; several rows may share a doc_id; text may be null."""
     doc_ids: DataFrame
     """`(doc_id)`, one row per document, empty documents included."""
+    one_row_per_doc: bool = False
+    """True when every document is a single row with a unique id."""
 
     def num_docs(self) -> DataFrame:
         """One-row `(num_docs BIGINT)`: the scores' denominator."""
@@ -42,4 +44,4 @@ def corpus_from_rows(rows: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def corpus_one_row_per_doc(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Corpus:
     """Corpus of a table with one row per document and unique ids."""
     rows = rows.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return Corpus(rows=rows, doc_ids=rows.select("doc_id"))
+    return Corpus(rows=rows, doc_ids=rows.select("doc_id"), one_row_per_doc=True)

@@ -27,6 +27,16 @@ def token_array(text: Column | str) -> Column:
     return F.filter(parts, lambda t: t != F.lit(""))
 
 
+def split_parts(text: Column | str) -> Column:
+    """The text split at separator runs; may hold empty strings at the ends.
+
+    Exploding these parts and dropping empty ones gives the tokens with a
+    plain filter, which stays inside generated code, unlike a lambda filter.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.split(F.coalesce(text, F.lit("")), SEPARATOR_RUN)
+
+
 def token_count(text: Column | str) -> Column:
     """Number of token occurrences in `text` (0 for null or blank text)."""
     return F.size(token_array(text))

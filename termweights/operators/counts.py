@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweights.corpus import Corpus
-from termweights.functions.tokens import token_array
+from termweights.functions.tokens import split_parts
 
 
 def tokenize(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row `(doc_id, word)` per token occurrence of every text row."""
-    return rows.select(F.col(id_col).alias("doc_id"), F.explode(token_array(text_col)).alias("word"))
+    parts = rows.select(F.col(id_col).alias("doc_id"), F.explode(split_parts(text_col)).alias("word"))
+    return parts.where(F.col("word") != "")
 
 
 def corpus_size(corpus: Corpus) -> DataFrame:

@@ -54,8 +54,21 @@ def tfidf(corpus: Corpus, num_docs: DataFrame | int | None = None, strategy: str
 
     `num_docs` defaults to the corpus' own document count, empty documents
     included; pass an integer to score against another denominator.
+
+    When each document is one row with a unique id, the rows are first
+    hash-partitioned by document: tokenizing then runs in parallel however
+    the input files are laid out, and both the term counts and the document
+    sizes are computed inside those partitions with no further exchange (a
+    single row bounds each document, so no partition is skewed). Documents
+    made of many rows are not partitioned by id, since one document may hold
+    a large share of all rows; their counts are shuffled by (document, word).
     """
-    return score_counts(C.corpus_term_counts(corpus), corpus.num_docs() if num_docs is None else num_docs, strategy, ratio)
+    n = corpus.num_docs() if num_docs is None else num_docs
+    if corpus.one_row_per_doc:
+        parts = int(corpus.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = C.term_counts(C.tokenize(corpus.rows.repartition(parts, "doc_id")))
+        return score(C.with_doc_size(counts, "window"), n, strategy, ratio)
+    return score_counts(C.corpus_term_counts(corpus), n, strategy, ratio)
 
 
 def doc_key(doc_id_col: str = "doc_id", word_col: str = "word"):

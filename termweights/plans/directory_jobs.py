@@ -181,6 +181,45 @@ def score_corpus_directory(spark: SparkSession, tables_dir: str, output_root: st
     return result.scores
 
 
+def stage_summary(spark: SparkSession, output_root: str) -> DataFrame:
+    """`(stage, n_lines)`: the line count of each stage folder under `output_root`."""
+    parts = [
+        spark.read.text(path).agg(F.count(F.lit(1)).alias("n_lines")).select(F.lit(stage).alias("stage"), "n_lines")
+        for stage, path in pipeline.stage_paths(output_root).items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def replace_stage_outputs(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Rerun the directory scoring into `output_root`, replacing only its three stage folders.
+
+    Returns `(stage, n_lines)` read back from the replaced folders.
+    """
+    root = _output_dir(spark, "replace_stage_outputs", output_root)
+    pipeline.run(listing.read_listing_corpus(spark, tables_dir), root)
+    return stage_summary(spark, root)
+
+
+def restart_after_failed_run(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Rerun the directory scoring after an earlier run stopped or failed.
+
+    The input is checked first: if a listing table is missing the job raises
+    before any folder is touched, so the last complete outputs stay. All
+    results are computed before the first stage folder is replaced. Returns
+    `(stage, n_lines)` of the folders after the run.
+    """
+    root = _output_dir(spark, "restart_after_failed_run", output_root)
+    for name in ("corpus_entries", "corpus_lines"):
+        path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+        if not session.path_exists(spark, path):
+            raise FileNotFoundError(f"input table {path} is missing; earlier outputs under {root} are left as they are")
+    pipeline.run(listing.read_listing_corpus(spark, tables_dir), root)
+    return stage_summary(spark, root)
+
+
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
     """`(distinct_words_estimate)`: a HyperLogLog++ count of distinct tokens.
 

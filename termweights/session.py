@@ -31,10 +31,12 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from `spark.checkpoint.dir`.
+    """The cluster's shared folder for checkpoints and job outputs.
 
-    Falls back to the SparkContext's checkpoint directory when the setting
-    was applied through `setCheckpointDir`. Raises if neither is set.
+    Taken from `spark.checkpoint.dir`, else from the SparkContext's
+    checkpoint directory (set through `setCheckpointDir`), else a folder
+    under the session's warehouse directory, which a cluster keeps on shared
+    storage.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -42,7 +44,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints and outputs")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_termweights"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -65,6 +67,13 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/termweights-scratch/{job}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def local_path(path: str) -> str:
     """Strip a `file:` scheme so Python file calls can use the path."""
     if path.startswith("file:"):
