@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termweights.corpus import Corpus
 from termweights.functions import weights
 from termweights.operators import counts as C
+from termweights.session import ensure_checkpoint_dir
 
 
 def with_tf(df: DataFrame) -> DataFrame:
@@ -91,28 +92,33 @@ def order_scores(scores: DataFrame) -> DataFrame:
 def with_sorted_position(df: DataFrame, sort_col: str, position_col: str, partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in ascending `sort_col` order; keys must be unique.
 
-    The rows are range-partitioned into a fixed number of partitions (the
-    session's shuffle partitions unless given; an explicit count is never
-    coalesced, so every reader of the exchange sees the same partitions) and
-    sorted within each. A row's position is its place in its partition, from
-    the lower 33 bits of `monotonically_increasing_id`, plus the number of
-    rows in earlier partitions. Only one count per partition is gathered; no
-    window runs over all rows.
+    The rows are range-partitioned (the session's shuffle partitions unless
+    given) and sorted within each partition; each row is tagged with its
+    partition and its place there (the lower 33 bits of
+    `monotonically_increasing_id`). The tagged rows are checkpointed to the
+    shared checkpoint folder: range boundaries are sampled from data whose
+    arrival order can vary between runs, so without it the count of each
+    partition and the rows themselves could come from different partitionings.
+    A row's position is then its place plus the rows of all earlier
+    partitions; only one count per partition is gathered, and no window runs
+    over all rows. This runs one job when called.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (
+    tagged = (
         df.repartitionByRange(n, sort_col)
         .sortWithinPartitions(sort_col)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
-    sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     place = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     return (
-        sorted_df.join(F.broadcast(offsets), "_pid")
+        tagged.join(F.broadcast(offsets), "_pid")
         .withColumn(position_col, (place + F.col("_offset") + 1).cast("long"))
         .drop("_pid", "_mid", "_offset")
     )
