@@ -10,10 +10,15 @@ MLlib's vector type.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +33,22 @@ def _pack(size: int):
     return F.udf(pack, VectorUDT())
 
 
+def word_slot(num_features: int, word_col: str = "word") -> Column:
+    """The feature slot a word is hashed into."""
+    return F.pmod(F.xxhash64(word_col), F.lit(num_features)).cast("int")
+
+
+def hashed_weights(weights: DataFrame, num_features: int = DEFAULT_FEATURES, weight_col: str = "weight") -> DataFrame:
+    """`(doc_id, _slot, _w)`: each document's weights summed per feature slot."""
+    return weights.groupBy("doc_id", word_slot(num_features).alias("_slot")).agg(F.sum(weight_col).alias("_w"))
+
+
 def feature_vectors(weights: DataFrame, num_features: int = DEFAULT_FEATURES, weight_col: str = "weight") -> DataFrame:
-    """`(doc_id, features)`: each document's weights hashed into `num_features` slots."""
-    slot = F.pmod(F.xxhash64("word"), F.lit(num_features)).cast("int")
-    slots = weights.groupBy("doc_id", slot.alias("_slot")).agg(F.sum(weight_col).alias("_w"))
+    """`(doc_id, features)`: each document's weights hashed into `num_features` slots.
+
+    A vector has at most `num_features` entries, however long its document.
+    """
+    slots = hashed_weights(weights, num_features, weight_col)
     packed = slots.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("_slot", "_w"))).alias("_e"))
     return packed.select("doc_id", _pack(num_features)(F.col("_e")).alias("features"))
 
@@ -68,3 +85,46 @@ def train_topic_classifier(vectors: DataFrame, labels: DataFrame, holdout: Colum
         return to_topic.transform(model.transform(df)).select("doc_id", "topic")
 
     return predict
+
+
+def latent_dimensions(hashed: DataFrame, k: int, num_features: int, r_cond: float = 1e-9) -> tuple[np.ndarray, pd.DataFrame]:
+    """The k leading singular values and right singular vectors of the document matrix.
+
+    The matrix has a row per document and a column per feature slot, given
+    as `(doc_id, _slot, _w)` rows. MLlib's distributed `RowMatrix.computeSVD`
+    finds them by ARPACK's Lanczos iteration on the Gram operator: every step
+    is one tree aggregation over the document rows, and only vectors of
+    length `num_features` reach the driver, a size set by the parameters
+    rather than the data. Dimensions whose singular value falls below
+    `r_cond` times the largest are left out, so fewer than k may come back.
+    Each singular vector's sign is fixed so its largest entry is positive.
+    Returns the singular values and a frame `(_slot, dimension, loading)` of
+    the vectors' non-zero entries.
+    """
+    packed = hashed.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("_slot", "_w"))).alias("_e"))
+    vectors = MLUtils.convertVectorColumnsFromML(packed.select(_pack(num_features)(F.col("_e")).alias("features")))
+    rows = vectors.rdd.map(lambda r: r.features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        svd = RowMatrix(rows, numCols=num_features).computeSVD(k, computeU=False, rCond=r_cond)
+        singular = svd.s.toArray()
+        v = svd.V.toArray().copy()
+    finally:
+        rows.unpersist()
+    for j in range(v.shape[1]):
+        if v[np.argmax(np.abs(v[:, j])), j] < 0:
+            v[:, j] = -v[:, j]
+    slot_idx, dim_idx = np.nonzero(v)
+    loadings = pd.DataFrame(
+        {"_slot": slot_idx.astype("int32"), "dimension": dim_idx.astype("int32"), "loading": v[slot_idx, dim_idx]}
+    )
+    return singular, loadings
+
+
+def project(hashed: DataFrame, loadings: DataFrame) -> DataFrame:
+    """`(doc_id, dimension, coordinate)`: documents' hashed weights times the singular vectors.
+
+    `loadings` holds at most `num_features * k` rows, a bound set by the
+    parameters rather than the data, so it is broadcast to the score rows.
+    """
+    joined = hashed.join(F.broadcast(loadings), "_slot")
+    return joined.groupBy("doc_id", "dimension").agg(F.sum(F.col("_w") * F.col("loading")).alias("coordinate"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweights.operators import learning as L
@@ -30,15 +30,68 @@ def topic_classifier(
 ) -> DataFrame:
     """`(doc_id, topic)`: a predicted topic for every document.
 
-    Trained on the `doc_topics` labels of documents present in `doc_chunks`;
-    `holdout` (a Column predicate over the labels) keeps some labels out of
-    training so accuracy can be measured on them. By default the labels of
-    documents whose id is a multiple of five are held out.
+    Trained on every `doc_topics` label of a document present in
+    `doc_chunks`; `holdout` (a Column predicate over the labels) keeps some
+    labels out of training so accuracy can be measured on them.
     """
     vectors, doc_ids = _vectors(spark, tables_dir, num_features)
     vectors = vectors.cache()
     labels = read_table(spark, tables_dir, "doc_topics").select("doc_id", "topic").join(doc_ids, "doc_id", "left_semi")
-    if holdout is None:
-        holdout = F.col("doc_id") % 5 == 0
     predict = L.train_topic_classifier(vectors, labels, holdout)
     return predict(vectors)
+
+
+LATENT_FEATURES = 1 << 16
+
+
+def latent_topics(
+    spark: SparkSession, tables_dir: str, k: int = 10, num_features: int = LATENT_FEATURES, terms_per_dimension: int = 10
+) -> DataFrame:
+    """Latent semantic dimensions of the chunk documents, for topic browsing.
+
+    The document-by-word matrix of unit-length scores (words hashed into
+    `num_features` columns) is reduced to its k leading singular dimensions.
+    Returns `(doc_id, coordinates, main_dimension, main_dimension_terms)`:
+    every document's k coordinates, the dimension where its coordinate is
+    largest in absolute value (null for a document without words), and that
+    dimension's characteristic words, those whose column loads it most.
+    """
+    corpus = read_chunk_corpus(spark, tables_dir)
+    weights = S.l2_normalize(S.tfidf(corpus)).cache()
+    hashed = L.hashed_weights(weights, num_features).cache()
+    _, loadings = L.latent_dimensions(hashed, k, num_features)
+    dims = loadings["dimension"].nunique()
+    load_df = spark.createDataFrame(loadings)
+    coords = L.project(hashed, load_df)
+    zeros = F.array_repeat(F.lit(0.0), dims)
+    per_doc = coords.groupBy("doc_id").agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("dimension", "coordinate"))), lambda e: e["coordinate"]
+        ).alias("coordinates"),
+        F.max_by("dimension", F.abs("coordinate")).alias("main_dimension"),
+    )
+    every_doc = corpus.doc_ids.join(per_doc, "doc_id", "left").select(
+        "doc_id", F.coalesce("coordinates", zeros).alias("coordinates"), "main_dimension"
+    )
+    terms = dimension_terms(spark, weights, loadings, num_features, terms_per_dimension)
+    return every_doc.join(F.broadcast(terms), every_doc["main_dimension"] == terms["dimension"], "left").select(
+        "doc_id", "coordinates", "main_dimension", F.col("terms").alias("main_dimension_terms")
+    )
+
+
+def dimension_terms(spark: SparkSession, weights: DataFrame, loadings, num_features: int, n: int) -> DataFrame:
+    """`(dimension, terms)`: per latent dimension, the n words loading it most.
+
+    Only the n highest-loading columns of each dimension are candidates (a
+    set bounded by k * n); among the words hashed into them, those in more
+    documents come first.
+    """
+    top = loadings.sort_values(["dimension", "loading", "_slot"], ascending=[True, False, True]).groupby("dimension").head(n)
+    candidates = F.broadcast(spark.createDataFrame(top))
+    words = weights.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
+    words = words.withColumn("_slot", L.word_slot(num_features)).join(candidates, "_slot")
+    order = Window.partitionBy("dimension").orderBy(F.desc("loading"), F.desc("doc_freq"), "word")
+    ranked = words.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= n)
+    return ranked.groupBy("dimension").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_rank", "word"))), lambda e: e["word"]).alias("terms")
+    )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from termweights.operators import learning as L
+from termweights.operators import scoring as S
 from termweights.operators import similarity as SIM
 from termweights.plans import learning_jobs, similarity_jobs, similarity_jobs_sql
+from termweights.sources.tables import read_chunk_corpus
 from tests.compare import duckdb_rows
 
 
@@ -79,9 +83,10 @@ def test_connected_components_on_a_chain(spark):
 
 
 def test_topic_classifier_held_out_accuracy(spark, sf001):
-    pred = learning_jobs.topic_classifier(spark, sf001)
+    held_out = F.col("doc_id") % 5 == 0
+    pred = learning_jobs.topic_classifier(spark, sf001, holdout=held_out)
     labels = spark.read.parquet(sf001 + "/doc_topics.parquet").select("doc_id", F.col("topic").alias("truth"))
-    held = pred.join(labels, "doc_id").where(F.col("doc_id") % 5 == 0)
+    held = pred.join(labels, "doc_id").where(held_out)
     n = held.count()
     assert n > 0 and held.where("topic = truth").count() >= 0.7 * n
     topics = {r.topic for r in labels.select(F.col("truth").alias("topic")).distinct().collect()}
@@ -94,3 +99,35 @@ def test_document_clusters_cover_every_document(spark, sf001):
     assert clusters.count() == docs.count()
     assert clusters.select("doc_id").distinct().count() == docs.count()
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= set(range(4))
+
+
+def test_latent_dimensions_match_dense_svd(spark, sf0001):
+    k, n = 4, 1 << 12
+    weights = S.l2_normalize(S.tfidf(read_chunk_corpus(spark, sf0001)))
+    hashed = L.hashed_weights(weights, n)
+    singular, loadings = L.latent_dimensions(hashed, k, n)
+    rows = hashed.collect()
+    docs = sorted({r.doc_id for r in rows})
+    index = {d: i for i, d in enumerate(docs)}
+    dense = np.zeros((len(docs), n))
+    for r in rows:
+        dense[index[r.doc_id], r._slot] = r._w
+    u, s, _ = np.linalg.svd(dense, full_matrices=False)
+    assert np.allclose(singular, s[:k], rtol=1e-6, atol=1e-9)
+    coords = {(r.doc_id, r.dimension): r.coordinate for r in L.project(hashed, spark.createDataFrame(loadings)).collect()}
+    for j in range(k):
+        got = np.array([coords.get((d, j), 0.0) for d in docs])
+        want = u[:, j] * s[j]
+        assert np.allclose(np.abs(got), np.abs(want), atol=1e-6)
+
+
+def test_latent_topics_cover_every_document(spark, sf0001):
+    got = learning_jobs.latent_topics(spark, sf0001, k=3, num_features=1 << 12, terms_per_dimension=5)
+    docs = spark.read.parquet(sf0001 + "/doc_chunks.parquet").where("doc_id IS NOT NULL").select("doc_id").distinct()
+    rows = got.collect()
+    assert len(rows) == docs.count() == len({r.doc_id for r in rows})
+    assert all(len(r.coordinates) == 3 for r in rows)
+    with_words = [r for r in rows if r.main_dimension is not None]
+    assert with_words and all(0 < len(r.main_dimension_terms) <= 5 for r in with_words)
+    for r in with_words:
+        assert abs(r.coordinates[r.main_dimension]) == max(abs(c) for c in r.coordinates)
