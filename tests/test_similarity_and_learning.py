@@ -131,3 +131,63 @@ def test_latent_topics_cover_every_document(spark, sf0001):
     assert with_words and all(0 < len(r.main_dimension_terms) <= 5 for r in with_words)
     for r in with_words:
         assert abs(r.coordinates[r.main_dimension]) == max(abs(c) for c in r.coordinates)
+
+
+def _random_scores(spark, seed: int, docs: int = 80, vocab: int = 40):
+    """Random sparse score rows with skewed word frequencies (a few words in most documents)."""
+    rng = np.random.default_rng(seed)
+    share = np.linspace(0.9, 0.03, vocab)
+    rows = []
+    for d in range(docs):
+        for w in range(vocab):
+            if rng.random() < share[w]:
+                rows.append((d, f"w{w}", float(rng.exponential())))
+    scores = spark.createDataFrame(rows, "doc_id long, word string, tfidf double")
+    df = scores.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
+    return scores.join(df, "word"), rows
+
+
+def _brute_cosines(rows):
+    by_doc = {}
+    for d, w, x in rows:
+        by_doc.setdefault(d, {})[w] = x
+    unit = {}
+    for d, v in by_doc.items():
+        n = float(np.sqrt(sum(x * x for x in v.values())))
+        if n > 0:
+            unit[d] = {w: x / n for w, x in v.items()}
+    out = {}
+    for a in unit:
+        for b in unit:
+            if a < b:
+                out[(a, b)] = sum(x * unit[b].get(w, 0.0) for w, x in unit[a].items())
+    return out
+
+
+def test_bounded_prefix_filter_matches_brute_force_on_random_vectors(spark):
+    scores, rows = _random_scores(spark, seed=3)
+    vectors = SIM.unit_vectors(scores).cache()
+    brute = _brute_cosines(rows)
+    for t in (0.3, 0.6, 0.75, 0.85):
+        got = {(r.doc_a, r.doc_b): r.cosine for r in SIM.similar_pairs(vectors, t).collect()}
+        want = {k: c for k, c in brute.items() if c >= t}
+        assert set(got) == set(want), t
+        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_nearest_neighbours_match_brute_force_on_random_vectors(spark):
+    scores, rows = _random_scores(spark, seed=5, docs=50, vocab=30)
+    vectors = SIM.unit_vectors(scores)
+    brute = _brute_cosines(rows)
+    k = 3
+    got = {(r.doc_id, r.rank): (r.neighbor_id, r.cosine) for r in SIM.nearest_neighbours(vectors, k, (0.9, 0.7)).collect()}
+    docs = {d for d, _, _ in rows}
+    for d in docs:
+        others = sorted(
+            ((c, n) for (a, b), c in brute.items() for n in ((b,) if a == d else (a,) if b == d else ()) if c > 0),
+            key=lambda e: (-e[0], e[1]),
+        )[:k]
+        for rank, (c, n) in enumerate(others, start=1):
+            gn, gc = got[(d, rank)]
+            assert abs(gc - c) < 1e-9 and (gn == n or abs(gc - c) < 1e-12)
+    assert len(got) == sum(min(k, sum(1 for (a, b), c in brute.items() if d in (a, b) and c > 0)) for d in docs)
