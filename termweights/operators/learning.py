@@ -87,7 +87,9 @@ def train_topic_classifier(vectors: DataFrame, labels: DataFrame, holdout: Colum
     return predict
 
 
-def latent_dimensions(hashed: DataFrame, k: int, num_features: int, r_cond: float = 1e-9) -> tuple[np.ndarray, pd.DataFrame]:
+def latent_dimensions(
+    hashed: DataFrame, k: int, num_features: int, r_cond: float = 1e-9, zero_tol: float = 1e-12
+) -> tuple[np.ndarray, pd.DataFrame]:
     """The k leading singular values and right singular vectors of the document matrix.
 
     The matrix has a row per document and a column per feature slot, given
@@ -99,11 +101,15 @@ def latent_dimensions(hashed: DataFrame, k: int, num_features: int, r_cond: floa
     `r_cond` times the largest are left out, so fewer than k may come back.
     Each singular vector's sign is fixed so its largest entry is positive.
     Returns the singular values and a frame `(_slot, dimension, loading)` of
-    the vectors' non-zero entries.
+    the vectors' non-zero entries. A slot no document uses has a zero
+    loading in exact arithmetic; entries below `zero_tol` are that rounding
+    noise and are left out, so the frame grows with the slots in use.
     """
     packed = hashed.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("_slot", "_w"))).alias("_e"))
-    vectors = MLUtils.convertVectorColumnsFromML(packed.select(_pack(num_features)(F.col("_e")).alias("features")))
-    rows = vectors.rdd.map(lambda r: r.features).persist(StorageLevel.MEMORY_AND_DISK)
+    # Cached as a one-column DataFrame, the rows are read inside the JVM on
+    # every Lanczos step; the packing helper runs once.
+    rows = MLUtils.convertVectorColumnsFromML(packed.select(_pack(num_features)(F.col("_e")).alias("features")))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         svd = RowMatrix(rows, numCols=num_features).computeSVD(k, computeU=False, rCond=r_cond)
         singular = svd.s.toArray()
@@ -113,7 +119,7 @@ def latent_dimensions(hashed: DataFrame, k: int, num_features: int, r_cond: floa
     for j in range(v.shape[1]):
         if v[np.argmax(np.abs(v[:, j])), j] < 0:
             v[:, j] = -v[:, j]
-    slot_idx, dim_idx = np.nonzero(v)
+    slot_idx, dim_idx = np.nonzero(np.abs(v) >= zero_tol)
     loadings = pd.DataFrame(
         {"_slot": slot_idx.astype("int32"), "dimension": dim_idx.astype("int32"), "loading": v[slot_idx, dim_idx]}
     )
