@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termweights.operators import learning as L
 from termweights.operators import scoring as S
 from termweights.operators import similarity as SIM
+from termweights.operators.components import connected_components
 from termweights.plans import learning_jobs, similarity_jobs, similarity_jobs_sql
 from termweights.sources.tables import read_chunk_corpus
 from tests.compare import duckdb_rows
@@ -78,7 +79,7 @@ def test_near_duplicate_clusters_are_components(spark, sf001):
 
 def test_connected_components_on_a_chain(spark):
     edges = spark.createDataFrame([(5, 4), (4, 3), (3, 2), (2, 1), (10, 11)], "src long, dst long")
-    got = {r.node: r.component for r in SIM.connected_components(edges).collect()}
+    got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 10: 10, 11: 10}
 
 
