@@ -126,19 +126,20 @@ class _Joined(Exception):
 class Encoder:
     """Encodes and decodes texts, remembering up to `most` words and as many space-separated parts of texts."""
 
-    def __init__(self, automaton: Automaton, most: int = 300_000) -> None:
+    def __init__(self, automaton: Automaton, most: int = 500_000) -> None:
         self.labels, self.special = automaton.labels, automaton.special
         self.ids = {label: i for i, label in enumerate(automaton.labels) if label and i not in automaton.special.values()}
-        #: The longest label that begins with these four bytes.
-        self.reach: dict[bytes, int] = {}
+        #: The lengths of the labels that begin with these three bytes, longest first.
+        found: dict[bytes, set[int]] = {}
         for label in self.ids:
-            self.reach[label[:4]] = max(self.reach.get(label[:4], 0), len(label))
+            found.setdefault(label[:3], {1, 2}).add(len(label))
+        self.lengths = {start: tuple(sorted(lengths, reverse=True)) for start, lengths in found.items()}
         self.states, self.columns = automaton.states.tolist(), automaton.columns.tolist()
         self.arcs, self.width = memoryview(automaton.arcs.reshape(-1)), automaton.arcs.shape[1]
         self.split_words = regex.compile(WORDS).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split
         self.written = [i.to_bytes(4, "little") for i in range(len(self.labels))]
-        self.words = _Remembered(lambda word: b"".join([self.written[i] for i in self.encode_word(word.encode("utf-8", "replace"))]), most)
+        self.words = _Remembered(self._write_word, most // 8)
         self.parts = _Remembered(self._encode_part, most)
 
     def encode_word(self, word: bytes) -> list[int]:
@@ -147,21 +148,25 @@ class Encoder:
         Longer labels are tried first. Only one path leads to any place in the
         word, so the search passes each place once, even when it turns back.
         """
+        if (whole := self.ids.get(word)) is not None:
+            return [whole]
+        find, lengths, arcs, columns, states, width = self.ids.get, self.lengths.get, self.arcs, self.columns, self.states, self.width
         size, start, state, path = len(word), 0, 0, []
-        find, reach, arcs, columns, width = self.ids.get, self.reach.get, self.arcs, self.columns, self.width
-        length = min(size, reach(word[:4], 3))
+        tries = iter(lengths(word[:3], (2, 1)))
         while start < size:
-            token = find(word[start : start + length])
-            if token is not None and (start == 0 or arcs[columns[token] * width + (state >> 3)] >> (state & 7) & 1):
-                path.append((token, start, state, length))
-                start, state = start + length, self.states[token]
-                length = min(size - start, reach(word[start : start + 4], 3))
-                continue
-            length -= 1
-            while length == 0:
-                _, start, state, length = path.pop()
-                length -= 1
-        return [token for token, *_ in path]
+            for length in tries:
+                token = find(word[start : start + length])
+                if token is not None and start + length <= size and (start == 0 or arcs[columns[token] * width + (state >> 3)] >> (state & 7) & 1):
+                    path.append((token, start, state, tries))
+                    start, state = start + length, states[token]
+                    tries = iter(lengths(word[start : start + 3], (2, 1)))
+                    break
+            else:
+                _, start, state, tries = path.pop()
+        return [step[0] for step in path]
+
+    def _write_word(self, word: str) -> bytes:
+        return b"".join([self.written[i] for i in self.encode_word(word.encode("utf-8", "replace"))])
 
     def _encode_words(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, self.split_words(text)))
@@ -170,9 +175,9 @@ class Encoder:
         if not part or part[0].isspace() or part[-1].isspace():
             raise _Joined
         if part.isalpha():
-            return self.words[" " + part]
+            return self._write_word(" " + part)
         if part[:-1].isalpha() and part[-1] in ".,":
-            return self.words[" " + part[:-1]] + self.words[part[-1]]
+            return self.parts[part[:-1]] + self.words[part[-1]]
         return self._encode_words(" " + part)
 
     def _encode_plain(self, text: str) -> bytes:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.llm import bpe_automaton, line_dedup, mixing, quality_rules, simhash
+from termweights.llm import bpe_automaton, language_model, line_dedup, mixing, quality_rules, secret_scan, simhash, vector_search
 from termweights.sources.tables import read_table
 
 #: Shares of the training tokens that documents of each kind should have.
@@ -34,6 +34,27 @@ def drop_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
 
 
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a language model and under word shares; a seventh is held out by its id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(_documents(spark, tables_dir), held_out)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the secrets of each base kind, a digest of their places, and the places of all kinds."""
+    found = secret_scan.find_secrets(_documents(spark, tables_dir))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    counts = (F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds)
+    base = secret_scan.written(F.filter("spans", lambda span: span["kind"].isin(kinds)))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secret_scan.written(F.col("spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors nearest to every vector whose id is divisible by 100."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its fingerprint over three-word shingles and the smallest document linked by three or fewer bits."""
     out = simhash.near_duplicates(_documents(spark, tables_dir), words_per_shingle=3, max_bits=3)

@@ -76,19 +76,22 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = 6000,
     split = F.pandas_udf(lambda texts: texts.map(lambda text: list(set(_words(text))), na_action=None), "array<binary>")
     texts = docs.where("doc_id is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     held = stored(texts.select("doc_id", "_domain", split("text").alias("words")).dropDuplicates(["doc_id"]), "labelled-words")
-    words = held.select("doc_id", F.explode("words").alias("word"))
-    common = words.groupBy("word").count().where(F.col("count") >= least_texts).orderBy(F.desc("count"), "word").limit(max_words)
-    vocabulary = {bytes(row.word): i for i, row in enumerate(common.orderBy("word").collect())}
-    rows = held.select("doc_id", "_domain").orderBy("doc_id").toPandas()
-    domains = sorted(rows["_domain"].unique())
+    words = held.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= least_texts)
+    common = words.orderBy(F.desc("count"), "word").limit(max_words).select("word").collect()
+    vocabulary = {bytes(row.word): i for i, row in enumerate(common)}
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def numbers(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda words: np.array(sorted(shared.value[w] for w in map(bytes, words) if w in shared.value), "<i4").tobytes())
+
+    rows = held.select("doc_id", "_domain", F.pandas_udf(numbers, "binary")("words").alias("words")).orderBy("doc_id").collect()
+    domains = sorted({row["_domain"] for row in rows})
     if not domains:
         return DomainClassifier([], {}, np.zeros((0, 0)), np.zeros(0))
-    pairs = words.join(F.broadcast(common.select("word")), "word").toPandas()
-    at = {doc_id: i for i, doc_id in enumerate(rows["doc_id"])}
-    own, word = pairs["doc_id"].map(at).to_numpy(np.int64), np.array([vocabulary[bytes(w)] for w in pairs["word"]], np.int64)
-    order = np.lexsort((word, own))
-    weights, bias = _regress(own[order], word[order], rows["_domain"].map(domains.index).to_numpy(np.int64), len(vocabulary), len(domains))
-    return DomainClassifier(domains, vocabulary, weights, bias)
+    word = [np.frombuffer(row.words, "<i4") for row in rows]
+    own = np.repeat(np.arange(len(rows)), [len(x) for x in word])
+    domain = np.array([domains.index(row["_domain"]) for row in rows])
+    return DomainClassifier(domains, vocabulary, *_regress(own, np.concatenate(word), domain, len(vocabulary), len(domains)))
 
 
 def with_domains(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:

@@ -3,8 +3,9 @@
 Pairs are found by the pigeonhole principle. Cut into b blocks, two
 fingerprints that differ in at most d bits agree on at least b - d of them,
 so they share one of the choices of b - d blocks. Fingerprints are joined on
-those choices, and the Hamming distance is then checked in full. b grows with
-the number of fingerprints, so that by chance few share a choice.
+those choices, and the Hamming distance is then checked in full. With b three
+above d, a choice holds 32 of the 64 bits, so that even of billions of
+fingerprints few share one by chance.
 """
 
 from __future__ import annotations
@@ -58,11 +59,8 @@ def with_fingerprints(docs: DataFrame, words_per_shingle: int = 3, name: str = "
     return docs.withColumn(name, F.pandas_udf(fingerprints, "long")("text"))
 
 
-def _blocks(n_fingerprints: int, max_bits: int) -> list[int]:
-    """Masks of the choices of blocks, wide enough that few of n random fingerprints agree on one."""
-    n_blocks = max_bits + 1
-    while 64 * (n_blocks - max_bits) / n_blocks < np.log2(max(n_fingerprints, 2)) and n_blocks < max_bits + 5:
-        n_blocks += 1
+def _blocks(n_blocks: int, max_bits: int) -> list[int]:
+    """Masks of every choice of `n_blocks - max_bits` blocks of the 64 bits."""
     edges = [round(64 * i / n_blocks) for i in range(n_blocks + 1)]
     own = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
     return [sum(chosen) for chosen in combinations(own, n_blocks - max_bits)]
@@ -90,16 +88,17 @@ def _linked(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return values[moved], values[group[moved]]
 
 
-def close_links(fingerprints: DataFrame, max_bits: int = 3, tile: int = TILE) -> DataFrame:
+def close_links(fingerprints: DataFrame, max_bits: int = 3, more_blocks: int = 3, tile: int = TILE) -> DataFrame:
     """`(src, dst)`: links between distinct values of `fingerprint` that differ in at most `max_bits` bits.
 
     Chains of the links join exactly the values that chains of close pairs
     join, but the pairs of a group aren't all listed. Values that share a
     block choice are compared in tiles of about `tile` values a side, so a
-    very common choice is spread over many tasks.
+    very common choice is spread over many tasks. There are `more_blocks`
+    blocks more than bits that may differ.
     """
     values = stored(fingerprints.select("fingerprint").distinct(), "fingerprints")
-    masks = _blocks(values.count(), max_bits)
+    masks = _blocks(max_bits + more_blocks, max_bits)
     keys = F.array(*(F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("bits")) for i, m in enumerate(masks)))
     keyed = values.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.*")
     shared = keyed.groupBy("choice", "bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termweights import session
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
