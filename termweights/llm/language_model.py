@@ -175,7 +175,7 @@ def score_documents(docs: DataFrame, held_out: Column, modelled: int = 1024, rem
     counts = stored(learned.mapInPandas(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first()
     n_all, distinct, once = totals
-    frequent = counts.orderBy(F.desc("n"), "word").limit(remembered).toPandas()
+    frequent = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(remembered).toPandas()
     known = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
     number = {word: i for i, word in enumerate([END, *(w for w in known if w != END)][: modelled - 1])}
     rest = n_all - sum(known.get(word, 0) for word in number)
@@ -216,7 +216,7 @@ def score_documents(docs: DataFrame, held_out: Column, modelled: int = 1024, rem
     read = stored(read.select("row", "doc_id", "held_out", "read.*"), "scored-words")
 
     hashed = F.pandas_udf(lambda words: words.map(lambda word: xxhash.xxh3_64_intdigest(word) - (1 << 63)), "long")
-    least = min(known.values(), default=0)
+    least = min((n for word, n in known.items() if word != END), default=n_all)
     rare = counts.where(F.col("n") <= least).select(hashed("word").alias("word"), "n")
     met = read.select("row", F.explode("rare").alias("word")).join(rare, "word")
     by_row = met.groupBy("row").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum(F.log10("n")).alias("more_plain"))

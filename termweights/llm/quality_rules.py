@@ -132,15 +132,16 @@ def _grow(features: dict[str, np.ndarray], bad: np.ndarray, conditions: list[Con
     return tuple(rule)
 
 
-def _centred(rule: Rule, features: dict[str, np.ndarray], rows: np.ndarray) -> Rule:
-    """The rule with each threshold midway between the nearest values on its two sides, so that no row changes side."""
+def _centred(rule: Rule, features: dict[str, np.ndarray], bad: np.ndarray, rows: np.ndarray) -> Rule:
+    """The rule with each threshold midway between the nearest good row that it leaves out and the next bad row inside."""
     out = []
     for condition in rule:
-        value, holds = features[condition.feature][rows], condition.holds(features)[rows]
-        if holds.any() and not holds.all():
-            inner, outer = value[holds], value[~holds]
-            near = (inner.min(), outer.max()) if condition.above else (inner.max(), outer.min())
-            condition = Condition(condition.feature, condition.above, float(sum(near) / 2))
+        sign = 1 if condition.above else -1
+        value, holds = sign * features[condition.feature], condition.holds(features)
+        outer = value[rows & ~bad & ~holds]
+        inner = value[rows & bad & (value > outer.max())] if len(outer) else outer
+        if len(inner):
+            condition = Condition(condition.feature, condition.above, sign * float(outer.max() + inner.min()) / 2)
         out.append(condition)
     return tuple(out)
 
@@ -152,10 +153,11 @@ def learn_rules(
 
     A rule is grown on two thirds of the rows left and pruned, last condition
     first, on the other third, by the share it finds less the good rows it
-    hits. Its thresholds are then centred between the rows on either side, so
-    a clean text slightly off the labelled ones still passes. It is kept if at least `precision` of what it covers is bad and it
-    finds `least_found` bad rows; the rows that it covers then go, and the
-    search goes on until a rule fails.
+    hits. Its thresholds are then centred between good and bad rows, so a
+    clean text slightly off the labelled ones still passes. It is kept if at
+    least `precision` of what it covers is bad and it finds `least_found` bad
+    rows; the rows that it covers then go, and the search goes on until a rule
+    fails.
     """
     rules: list[Rule] = []
     left = np.ones(len(bad), bool)
@@ -177,7 +179,7 @@ def learn_rules(
 
         if rule:
             rule = max((rule[:k] for k in range(len(rule), 0, -1)), key=worth)
-            rule = _centred(rule, features, left)
+            rule = _centred(rule, features, bad, left)
         hit = _covers(rule, features, len(bad)) & left
         found = (bad & hit).sum()
         if not rule or found < least_found or found < precision * hit.sum():

@@ -72,7 +72,7 @@ def _signed(mask: int) -> int:
 
 def _linked(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join whatever chains of close values join: from each value to the first of its component."""
-    group = np.arange(len(values))
+    group, bits = np.arange(len(values)), values.view(np.uint64)
     unseen = np.ones(len(values), bool)
     for first in range(len(values)):
         if not unseen[first]:
@@ -81,7 +81,7 @@ def _linked(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
         front = [first]
         while front:
             at = front.pop()
-            near = np.flatnonzero(unseen & (np.bitwise_count(values ^ values[at]) <= max_bits))
+            near = np.flatnonzero(unseen & (np.bitwise_count(bits ^ bits[at]) <= max_bits))
             group[near], unseen[near] = first, False
             front.extend(near.tolist())
     moved = np.flatnonzero(group != np.arange(len(values)))
