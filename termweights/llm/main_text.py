@@ -27,12 +27,12 @@ BLOCKS = frozenset(
 #: Elements without content, which have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold an article's text.
-ASIDE = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea".split())
+ASIDE = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
 #: Elements that may hold an article.
 HOLDERS = frozenset("article body div main section td".split())
 #: Words in an element's class, id or role that mark menus, notices, adverts, sidebars and comments.
 MARKS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertisements advertising adverts alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination paywall popup promo promoted promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets".split()
 )
 _names = re.compile("[A-Za-z][a-z]*|[A-Z]+").findall
 
@@ -59,12 +59,16 @@ class PageReader(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []
 
     def _marked(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in ASIDE or tag == "header" and not any(name == "article" for name, _, _ in self.open):
+        in_article = any(name == "article" for name, _, _ in self.open)
+        if tag in ASIDE or tag == "header" and not in_article:
             return True
-        if tag in ("html", "body", "main"):
+        # Blogs describe a whole article in its class, as in "post comments-open".
+        if tag in ("html", "body", "main") or tag == "article" and not in_article:
             return False
         values = " ".join(value for name, value in attributes if name in ("class", "id", "role") and value)
-        return bool(values) and not MARKS.isdisjoint(word.lower() for word in _names(values))
+        words = {word.lower() for word in _names(values)}
+        # The page's own header stands right below its body; deeper ones may be an article's.
+        return not MARKS.isdisjoint(words) or "header" in words and bool(self.open) and self.open[-1][0] == "body"
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -83,6 +87,9 @@ class PageReader(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
+        if tag == "body":
+            # Its start ends a head that has no end tag.
+            self.open = [element for element in self.open if element[0] == "html"]
         self.seen += 1
         left_out = bool(self.open and self.open[-1][2]) or self._marked(tag, attrs)
         if tag in ("article", "main") and not left_out:
