@@ -92,12 +92,25 @@ def _added(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.bincount(rows, column, n) for column in values.T], 1)
 
 
-def train(model: Model, sequences: Iterator[np.ndarray], shares: np.ndarray, noise: int = 48, batch: int = 8192, rate: float = 0.05) -> tuple[Model, int]:
-    """One pass of noise-contrastive estimation over rows of (before, last, token); also returns their number."""
+def train(
+    model: Model, sequences: Iterator[np.ndarray], shares: np.ndarray, noise: int = 48, always: int = 128, drawn: int = 64, batch: int = 4096, rate: float = 0.1
+) -> tuple[Model, int]:
+    """One pass of noise-contrastive estimation over rows of (before, last, token); also returns their number.
+
+    Every token is told from `noise` noise tokens. The `always` most frequent
+    ones take part with their expected number, and `drawn` samples stand for
+    the others, so that few draws give steady slopes.
+    """
     rng, n, seen = np.random.default_rng(5), len(shares), 0
+    order = np.argsort(-shares, kind="stable")
+    common, others = order[:always], order[always:]
+    left = shares[others].sum()
+    ends = np.cumsum(shares[others]) / left if len(others) else np.zeros(0)
+    drawn = drawn if len(others) else 0
+    weight = np.concatenate([noise * shares[common], np.full(drawn, noise * left / max(drawn, 1))]).astype(np.float32)
     expected = np.log(noise * shares).astype(np.float32)
-    context, target, bias, position = (a.astype(np.float64) for a in model.arrays())
-    squares = [np.full_like(a, 1e-4) for a in (context, target, bias, position)]
+    context, target, bias, position = (a.copy() for a in model.arrays())
+    squares = [np.full_like(a, 1e-8) for a in (context, target, bias, position)]
     for rows in sequences:
         for at in range(0, len(rows), batch):
             before, last, token = rows[at : at + batch].T
@@ -105,25 +118,26 @@ def train(model: Model, sequences: Iterator[np.ndarray], shares: np.ndarray, noi
             seen += size
             a, b = context[before], context[last]
             guess = a * position[0] + b * position[1]
-            drawn = rng.choice(n, noise, p=shares)
+            places = np.searchsorted(ends, (np.arange(drawn) + rng.random()) / max(drawn, 1))
+            false = np.concatenate([common, others[np.minimum(places, len(others) - 1)]])
             own = (guess * target[token]).sum(1) + bias[token] - expected[token]
-            other = guess @ target[drawn].T + bias[drawn] - expected[drawn]
+            other = guess @ target[false].T + (bias[false] - expected[false])
             up = 1 / (1 + np.exp(np.clip(own, -30, 30)))
-            down = -1 / (1 + np.exp(-np.clip(other, -30, 30)))
-            pull = up[:, None] * target[token] + down @ target[drawn]
+            down = -weight / (1 + np.exp(-np.clip(other, -30, 30)))
+            pull = up[:, None] * target[token] + down @ target[false]
             slopes = (
                 _added(np.concatenate([before, last]), np.concatenate([pull * position[0], pull * position[1]]), n),
                 _added(token, up[:, None] * guess, n),
                 np.bincount(token, up, n),
                 np.stack([(pull * a).sum(0), (pull * b).sum(0)]),
             )
-            np.add.at(slopes[1], drawn, down.T @ guess)
-            np.add.at(slopes[2], drawn, down.sum(0))
+            np.add.at(slopes[1], false, down.T @ guess)
+            np.add.at(slopes[2], false, down.sum(0))
             for value, slope, square in zip((context, target, bias, position), slopes, squares):
-                slope = slope / size
+                slope = (slope / size).astype(np.float32)
                 square += slope**2
                 value += rate * slope / np.sqrt(square)
-    return Model(*(a.astype(np.float32) for a in (context, target, bias, position))), seen
+    return Model(context, target, bias, position), seen
 
 
 def _rows(texts: pd.Series, number: dict[bytes, int]) -> Iterator[np.ndarray]:
