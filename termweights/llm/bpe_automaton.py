@@ -108,11 +108,11 @@ def _copy(arcs: np.ndarray, columns: np.ndarray, a: int, ab: int) -> None:
 class _Remembered(dict):
     """Calls `make` for a missing key and keeps the first `most` results, which hold the frequent keys; long keys aren't kept."""
 
-    def __init__(self, make: Callable[[str], bytes], most: int) -> None:
+    def __init__(self, make: Callable, most: int) -> None:
         super().__init__()
         self.make, self.most = make, most
 
-    def __missing__(self, key: str) -> bytes:
+    def __missing__(self, key):
         value = self.make(key)
         if len(self) < self.most and len(key) <= 64:
             self[key] = value
@@ -129,19 +129,26 @@ class Encoder:
     def __init__(self, automaton: Automaton, most: int = 500_000) -> None:
         self.labels, self.special = automaton.labels, automaton.special
         self.ids = {label: i for i, label in enumerate(automaton.labels) if label and i not in automaton.special.values()}
-        #: The lengths of the labels that begin with these three bytes, longest first.
-        found: dict[bytes, set[int]] = {}
+        #: The lengths of the labels longer than four bytes by their first four.
+        self.longer: dict[bytes, set[int]] = {}
         for label in self.ids:
-            found.setdefault(label[:3], {1, 2}).add(len(label))
-        self.lengths = {start: tuple(sorted(lengths, reverse=True)) for start, lengths in found.items()}
-        self.states, self.columns = automaton.states.tolist(), automaton.columns.tolist()
-        self.arcs, self.width = memoryview(automaton.arcs.reshape(-1)), automaton.arcs.shape[1]
+            if len(label) > 4:
+                self.longer.setdefault(label[:4], set()).add(len(label))
+        self.choices = _Remembered(self._choices, most)
+        self.states, self.arcs = automaton.states.tolist(), memoryview(automaton.arcs.reshape(-1))
+        #: Where the bits of each token's arcs begin.
+        self.places = (automaton.columns.astype(np.int64) * automaton.arcs.shape[1]).tolist()
         self.split_words = regex.compile(WORDS).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split
         self.written = [i.to_bytes(4, "little") for i in range(len(self.labels))]
         self.words = _Remembered(self._write_word, most // 8)
         self.parts = _Remembered(self._encode_part, most)
 
+    def _choices(self, start: bytes) -> tuple[tuple[int, int], ...]:
+        """(token, length) of the labels that may stand where up to four bytes are `start`, longest first; -1 where more bytes decide."""
+        longer = ((-1, length) for length in sorted(self.longer.get(start, ()), reverse=True))
+        return (*longer, *((self.ids[start[:n]], n) for n in range(len(start), 0, -1) if start[:n] in self.ids))
+
     def encode_word(self, word: bytes) -> list[int]:
         """The one path whose labels spell the word.
 
@@ -150,16 +157,19 @@ class Encoder:
         """
         if (whole := self.ids.get(word)) is not None:
             return [whole]
-        find, lengths, arcs, columns, states, width = self.ids.get, self.lengths.get, self.arcs, self.columns, self.states, self.width
+        find, choices, arcs, places, states = self.ids.get, self.choices, self.arcs, self.places, self.states
         size, start, state, path = len(word), 0, 0, []
-        tries = iter(lengths(word[:3], (2, 1)))
+        tries = iter(choices[word[:4]])
         while start < size:
-            for length in tries:
-                token = find(word[start : start + length])
-                if token is not None and start + length <= size and (start == 0 or arcs[columns[token] * width + (state >> 3)] >> (state & 7) & 1):
+            for token, length in tries:
+                if token < 0:
+                    token = find(word[start : start + length], -1)
+                    if token < 0 or start + length > size:
+                        continue
+                if not start or arcs[places[token] + (state >> 3)] >> (state & 7) & 1:
                     path.append((token, start, state, tries))
                     start, state = start + length, states[token]
-                    tries = iter(lengths(word[start : start + 3], (2, 1)))
+                    tries = iter(choices[word[start : start + 4]])
                     break
             else:
                 _, start, state, tries = path.pop()
