@@ -172,13 +172,25 @@ def _averaged(models: DataFrame, at_once: int = 64) -> np.ndarray | None:
     return sum(np.frombuffer(row.flat) for row in rows) / sum(row.seen for row in rows) if rows else None
 
 
+def _threshold(counts: DataFrame, most: int) -> int:
+    """The lowest count that fewer than `most` words reach, among the edges of eight bins for every doubling of the count."""
+    bins = counts.groupBy(F.floor(F.log2("n") * 8).alias("bin")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least"))
+    found, least = 0, 1 << 62
+    for row in bins.orderBy(F.desc("bin")).collect():
+        found += row.words
+        if found >= most:
+            break
+        least = row.least
+    return least
+
+
 def score_documents(docs: DataFrame, held_out: Column, modelled: int = 1024, remembered: int = 131_072, size: int = 16) -> DataFrame:
     """Every row of `docs (doc_id, text)` with its log10 probability, learned from the rows that aren't `held_out`.
 
     Adds `held_out`, `n_tokens`, `n_known` (tokens seen in training),
     `train_tokens`, `base_score` (add-one unigram) and `score` (the model).
     Both take all unseen words as one event. `modelled` tokens have vectors of
-    `size` numbers; the counts of `remembered` words go to every worker, and
+    `size` numbers; the counts of up to `remembered` words go to every worker, and
     rarer words meet their counts in a join. Null and empty texts are one END;
     a null `held_out` counts as false; repeated rows are scored one by one.
     """
@@ -189,7 +201,8 @@ def score_documents(docs: DataFrame, held_out: Column, modelled: int = 1024, rem
     counts = stored(learned.mapInPandas(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first()
     n_all, distinct, once = totals
-    frequent = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(remembered).toPandas()
+    least = _threshold(counts, remembered)
+    frequent = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(END))).orderBy(F.desc("n"), "word").toPandas()
     known = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist()))
     number = {word: i for i, word in enumerate([END, *(w for w in known if w != END)][: modelled - 1])}
     rest = n_all - sum(known.get(word, 0) for word in number)
@@ -230,8 +243,7 @@ def score_documents(docs: DataFrame, held_out: Column, modelled: int = 1024, rem
     read = stored(read.select("row", "doc_id", "held_out", "read.*"), "scored-words")
 
     hashed = F.pandas_udf(lambda words: words.map(lambda word: xxhash.xxh3_64_intdigest(word) - (1 << 63)), "long")
-    least = min((n for word, n in known.items() if word != END), default=n_all)
-    rare = counts.where(F.col("n") <= least).select(hashed("word").alias("word"), "n")
+    rare = counts.where((F.col("n") < least) & (F.col("word") != F.lit(END))).select(hashed("word").alias("word"), "n")
     met = read.select("row", F.explode("rare").alias("word")).join(rare, "word")
     by_row = met.groupBy("row").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum(F.log10("n")).alias("more_plain"))
     found, more_base, more_plain = (F.coalesce(name, F.lit(0)) for name in ("found", "more_base", "more_plain"))
