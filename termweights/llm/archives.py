@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.llm.storage import bound_batches
+from termweights.llm.storage import BATCH_BYTES, bound_batches
 
 #: Fields of a record header after the URL, by the version that an archive's first block states.
 ARC_FIELDS = {
@@ -128,11 +128,24 @@ def _records(_: int, stream: _Stream) -> Iterator[tuple]:
         )
 
 
+def _batched(records: Iterator[tuple], names: list[str]) -> Iterator[pd.DataFrame]:
+    """The records in frames that hold a bounded number of bytes."""
+    rows, size = [], 0
+    for record in records:
+        rows.append(record)
+        size += 1000 + record[names.index("payload_bytes")]
+        if size > BATCH_BYTES:
+            yield pd.DataFrame(rows, columns=names)
+            rows, size = [], 0
+    if rows:
+        yield pd.DataFrame(rows, columns=names)
+
+
 def _read(spark: SparkSession, folder: str, parse: Callable[[int, _Stream], Iterator[tuple]]) -> DataFrame:
     bound_batches(spark)
     names = [field.split()[0] for field in RECORD_TYPE.split(", ")]
 
-    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def records(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         rows = (row for batch in batches for row in zip(batch["file"], batch["start"], batch["line"]))
         for file, own in groupby(rows, key=lambda row: row[0]):
             def lines(own=own) -> Iterator[bytes]:
@@ -141,13 +154,12 @@ def _read(spark: SparkSession, folder: str, parse: Callable[[int, _Stream], Iter
                         raise ValueError("archives must be gzip files, which one task reads whole")
                     yield bytes(line)
 
-            for record in parse(file, _Stream(lines())):
-                yield pd.DataFrame([record], columns=names)
+            yield from parse(file, _Stream(lines()))
 
     lines = spark.read.option("lineSep", "\n").text(folder).select(
         F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("line")
     )
-    return lines.mapInPandas(records, RECORD_TYPE)
+    return lines.mapInPandas(lambda batches: _batched(records(batches), names), RECORD_TYPE)
 
 
 def read_legacy_archives(spark: SparkSession, folder: str) -> DataFrame:

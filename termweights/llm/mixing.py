@@ -150,10 +150,10 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], whol
     columns are replaced.
     """
     classifier = fit_domains(docs, labelled)
-    figures = stored(with_domains(docs.select("text"), classifier).drop("text"), "document-domains")
-    rate = fit_rates(figures, classifier.domains, targets, whole)
+    read = stored(with_domains(docs, classifier), "document-domains")
+    rate = fit_rates(read, classifier.domains, targets, whole)
     named = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)).cast("array<string>"), F.col("domains"))
-    return with_domains(docs, classifier).withColumn("rate", rate).withColumn("domains", named)
+    return read.withColumn("rate", rate).withColumn("domains", named)
 
 
 def draw(mixed: DataFrame) -> DataFrame:

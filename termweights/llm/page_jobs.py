@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termweights import session
 from termweights.llm import archives, main_text
+from termweights.llm.storage import stored
 from termweights.sources.tables import read_table
 
 
@@ -20,7 +21,7 @@ def convert_archives(spark: SparkSession, legacy_folder: str) -> DataFrame:
     folder = session.scratch_dir(spark, "warc")
     archives.write_archives(archives.mark_revisits(archives.read_legacy_archives(spark, legacy_folder), order=page_id), folder)
     read = archives.read_archives(spark, folder).where(F.col("record_type").isin("response", "revisit"))
-    pages = read.select("record_id", "record_type", "refers_to", page_id.alias("page_id"), "payload_bytes", "payload_digest")
+    pages = stored(read.select("record_id", "record_type", "refers_to", page_id.alias("page_id"), "payload_bytes", "payload_digest"), "archived-pages")
     firsts = pages.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"), F.col("payload_bytes").alias("first_bytes")
     )

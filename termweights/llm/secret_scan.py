@@ -106,7 +106,8 @@ def trigram_query(pattern: str) -> Query:
 
 def trigram_postings(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """`(trigram, doc_id)`: the inverted index of those trigrams over the lower-cased texts."""
-    held = F.filter(F.array(*map(F.lit, trigrams)), lambda trigram: F.contains(F.lower("text"), trigram))
+    # The lambda's variable keeps the lowered text, which each trigram would make anew.
+    held = F.transform(F.array(F.lower("text")), lambda low: F.filter(F.array(*map(F.lit, trigrams)), lambda trigram: F.contains(low, trigram)))[0]
     return docs.where("doc_id is not null and text is not null").select("doc_id", F.explode(held).alias("trigram")).distinct()
 
 
