@@ -111,8 +111,8 @@ def fit_rates(documents: DataFrame, domains: list[str], targets: Mapping[str, fl
     """The rate of a document as an expression over `domains`, such that domains reach `targets`.
 
     `documents` has `n_tokens` and `domains`. `targets` are shares of the
-    mixture. It is as large as the documents of the domain `whole` allow when
-    each is taken once. Domains that hold no tokens are left out and the other
+    mixture. Its size is such that a document that is surely of the domain
+    `whole` is taken once. Domains that hold no tokens are left out and the other
     targets rescaled. If no rates reach the targets, the last, closest ones
     are returned.
     """
@@ -124,6 +124,7 @@ def fit_rates(documents: DataFrame, domains: list[str], targets: Mapping[str, fl
         return rate
     share = np.array([targets[domains[k]] if k in used else 0.0 for k in range(len(domains))])
     wanted = share / share[domains.index(whole)] * held[domains.index(whole)]
+    surely = 1.0
     products = [(i, j) for i in range(len(p)) for j in range(i, len(p))]
     for _ in range(max_steps):
         n = F.col("n_tokens")
@@ -139,7 +140,8 @@ def fit_rates(documents: DataFrame, domains: list[str], targets: Mapping[str, fl
         # The gradient in the scale where all domains' misses shrink alike.
         step = np.linalg.lstsq(curve, miss, rcond=1e-10)[0]
         rate = F.greatest(F.lit(0.0), reduce(Column.__add__, (x * F.lit(float(s)) for x, s in zip(p, step)), rate))
-    return rate
+        surely = max(0.0, surely + float(step[domains.index(whole)]))
+    return rate / surely if surely else rate
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], whole: str) -> DataFrame:
@@ -156,8 +158,13 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], whol
     return read.withColumn("rate", rate).withColumn("domains", named)
 
 
-def draw(mixed: DataFrame) -> DataFrame:
-    """Take each row of a mixture as often as its `rate` says; a hash of the row settles the fraction, so reruns agree."""
+def draw(mixed: DataFrame, near: float = 0.02) -> DataFrame:
+    """Take each row of a mixture as often as its `rate` says; a hash of the row settles the fraction, so reruns agree.
+
+    A rate within `near` of a whole number counts as that number, so that the
+    classifier's last doubts neither lose nor repeat documents.
+    """
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    copies = F.floor(F.col("rate") + chance).cast("int")
+    whole = F.round("rate")
+    copies = F.when(F.abs(F.col("rate") - whole) <= near, whole).otherwise(F.floor(F.col("rate") + chance)).cast("int")
     return mixed.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
