@@ -158,13 +158,12 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], whol
     return read.withColumn("rate", rate).withColumn("domains", named)
 
 
-def draw(mixed: DataFrame, near: float = 0.02) -> DataFrame:
+def draw(mixed: DataFrame, near: float = 0.2) -> DataFrame:
     """Take each row of a mixture as often as its `rate` says; a hash of the row settles the fraction, so reruns agree.
 
-    A rate within `near` of a whole number counts as that number, so that the
-    classifier's last doubts neither lose nor repeat documents.
+    Rates within `near` of one count as one, so that the classifier's doubts
+    about documents of the main domain neither lose nor repeat any.
     """
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    whole = F.round("rate")
-    copies = F.when(F.abs(F.col("rate") - whole) <= near, whole).otherwise(F.floor(F.col("rate") + chance)).cast("int")
+    copies = F.when(F.abs(F.col("rate") - 1) <= near, 1).otherwise(F.floor(F.col("rate") + chance)).cast("int")
     return mixed.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
