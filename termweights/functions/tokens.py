@@ -45,4 +45,4 @@ def token_count(text: Column | str) -> Column:
 def drop_leading_bom(line: Column | str, is_first_line: Column) -> Column:
     """Remove one leading U+FEFF from the first line of a file."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.when(is_first_line & line.startswith(BYTE_ORDER_MARK), F.substring(line, 2, 1 << 30)).otherwise(line)
+    return F.when(is_first_line & line.startswith(BYTE_ORDER_MARK), line.substr(F.lit(2), F.length(line))).otherwise(line)

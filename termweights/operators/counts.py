@@ -48,9 +48,10 @@ def doc_frequencies(counts: DataFrame) -> DataFrame:
     """`(word, doc_freq)`: documents containing each word.
 
     Term-count rows are unique per (document, word), so counting rows per
-    word counts documents.
+    word counts documents. Reading `word_count` keeps the columns the same as
+    where the counts themselves are used, so one shuffle can serve both.
     """
-    return counts.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
+    return counts.groupBy("word").agg(F.count_if(F.col("word_count") > 0).alias("doc_freq"))
 
 
 def with_doc_size(counts: DataFrame, strategy: str = "join") -> DataFrame:

@@ -27,14 +27,19 @@ def with_idf(df: DataFrame, ratio: str = "float") -> DataFrame:
     return df.withColumn("idf", weights.inverse_doc_frequency(ratio=ratio))
 
 
-def score(sized: DataFrame, num_docs: DataFrame | int, strategy: str = "join", ratio: str = "float") -> DataFrame:
+def score(sized: DataFrame, num_docs: DataFrame | int, strategy: str = "join", ratio: str = "float", counts: DataFrame | None = None) -> DataFrame:
     """Score term rows that carry `word_count` and `doc_size`.
 
     `num_docs` must be given: stored stage tables do not record documents
-    without tokens, so it cannot be derived from the rows. Returns
-    `(doc_id, word, word_count, doc_size, doc_freq, tfidf)`.
+    without tokens, so it cannot be derived from the rows. `counts` may name
+    the plain term counts that `sized` was made from; document frequencies
+    then come from those, which spares repeating the join behind `sized`.
+    Returns `(doc_id, word, word_count, doc_size, doc_freq, tfidf)`.
     """
-    df = C.with_doc_freq(sized, strategy)
+    if counts is not None and strategy == "join":
+        df = sized.join(C.doc_frequencies(counts), "word")
+    else:
+        df = C.with_doc_freq(sized, strategy)
     return df.select(
         "doc_id",
         "word",
@@ -47,7 +52,7 @@ def score(sized: DataFrame, num_docs: DataFrame | int, strategy: str = "join", r
 
 def score_counts(counts: DataFrame, num_docs: DataFrame | int, strategy: str = "join", ratio: str = "float") -> DataFrame:
     """Score term-count rows `(doc_id, word, word_count)`."""
-    return score(C.with_doc_size(counts, strategy), num_docs, strategy, ratio)
+    return score(C.with_doc_size(counts, strategy), num_docs, strategy, ratio, counts)
 
 
 def tfidf(corpus: Corpus, num_docs: DataFrame | int | None = None, strategy: str = "join", ratio: str = "float") -> DataFrame:

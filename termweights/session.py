@@ -7,7 +7,6 @@ folder the cluster names in `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,17 +66,27 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/termweights-scratch/{job}-{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def local_path(path: str) -> str:
-    """Strip a `file:` scheme so Python file calls can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+    files, hpath = _file_system(spark, path)
+    return files.exists(hpath)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in order; none if it doesn't exist."""
+    files, hpath = _file_system(spark, path)
+    return sorted(status.getPath().getName() for status in files.listStatus(hpath)) if files.exists(hpath) else []
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, making the folder above the target."""
+    files, hsource = _file_system(spark, source)
+    _, htarget = _file_system(spark, target)
+    files.mkdirs(htarget.getParent())
+    if files.exists(htarget) or not files.rename(hsource, htarget):
+        raise OSError(f"can't move {source} to {target}")

@@ -235,3 +235,47 @@ def test_rerun_replaces_stages_and_keeps_other_files(spark, tmp_out):
         pipeline.run(corpus_from_rows(missing.load(os.path.join(tmp_out, "no-such-input")).select(
             F.lit("x").alias("doc_id"), F.col("value").alias("text"))), tmp_out)
     assert text_lines(tmp_out + "/WordCount") == lines
+
+
+def test_stopped_replacement_is_finished_by_the_next_run(spark, tmp_out, monkeypatch):
+    pipeline.run(corpus_of(spark, {"old": "x"}), tmp_out)
+    move, moves = pipeline.session.move, []
+
+    def stop_at_fourth(*args):
+        moves.append(args)
+        if len(moves) == 4:
+            raise OSError("stopped")
+        move(*args)
+
+    monkeypatch.setattr(pipeline.session, "move", stop_at_fourth)
+    with pytest.raises(OSError, match="stopped"):
+        pipeline.run(corpus_of(spark, {"new": "y"}), tmp_out)
+    monkeypatch.undo()
+    pipeline.finish_replacement(spark, tmp_out)
+    for path in pipeline.stage_paths(tmp_out).values():
+        assert {"new" in row.value for row in spark.read.text(path).collect()} == {True}
+
+
+def test_run_that_fails_while_writing_leaves_earlier_outputs(spark, tmp_out, monkeypatch):
+    pipeline.run(corpus_of(spark, {"old": "x"}), tmp_out)
+
+    def fail(*args):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(pipeline.stage_text, "write_scores", fail)
+    with pytest.raises(OSError, match="disk full"):
+        pipeline.run(corpus_of(spark, {"new": "y"}), tmp_out)
+    for path in pipeline.stage_paths(tmp_out).values():
+        assert {"old" in row.value for row in spark.read.text(path).collect()} == {True}
+
+
+def test_every_unwritable_id_is_listed_even_of_empty_documents(spark, tmp_out):
+    result = pipeline.run(corpus_of(spark, {f"a@{i}": "" if i == 0 else "x" for i in range(25)}), tmp_out)
+    assert {row.doc_id for row in result.left_out.collect()} == {f"a@{i}" for i in range(25)}
+
+
+def test_counts_followed_by_a_line_break_are_malformed(spark):
+    lines = spark.createDataFrame([(1, "a@d\t5\r"), (2, "b@d\t5\n"), (3, "c@d\t5")], "row_id long, line string")
+    loaded = stage_text.load_term_count_lines(lines)
+    assert sorted((row.row_id, row.reason) for row in loaded.rejected.collect()) == [(1, "format"), (2, "format")]
+    assert [row.word for row in loaded.rows.collect()] == ["c"]
