@@ -88,7 +88,7 @@ def train_topic_classifier(vectors: DataFrame, labels: DataFrame, holdout: Colum
 
 
 def latent_dimensions(
-    hashed: DataFrame, k: int, num_features: int, r_cond: float = 1e-9, zero_tol: float = 1e-12
+    hashed: DataFrame, k: int, num_features: int, r_cond: float = 1e-9
 ) -> tuple[np.ndarray, pd.DataFrame]:
     """The k leading singular values and right singular vectors of the document matrix.
 
@@ -101,9 +101,7 @@ def latent_dimensions(
     `r_cond` times the largest are left out, so fewer than k may come back.
     Each singular vector's sign is fixed so its largest entry is positive.
     Returns the singular values and a frame `(_slot, dimension, loading)` of
-    the vectors' non-zero entries. A slot no document uses has a zero
-    loading in exact arithmetic; entries below `zero_tol` are that rounding
-    noise and are left out, so the frame grows with the slots in use.
+    the vectors' entries for every slot that a document uses.
     """
     packed = hashed.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("_slot", "_w"))).alias("_e"))
     # Cached as a one-column DataFrame, the rows are read inside the JVM on
@@ -119,7 +117,8 @@ def latent_dimensions(
     for j in range(v.shape[1]):
         if v[np.argmax(np.abs(v[:, j])), j] < 0:
             v[:, j] = -v[:, j]
-    slot_idx, dim_idx = np.nonzero(np.abs(v) >= zero_tol)
+    used = np.array(sorted(row["_slot"] for row in hashed.select("_slot").distinct().collect()), np.int64)
+    slot_idx, dim_idx = np.repeat(used, v.shape[1]), np.tile(np.arange(v.shape[1]), len(used))
     loadings = pd.DataFrame(
         {"_slot": slot_idx.astype("int32"), "dimension": dim_idx.astype("int32"), "loading": v[slot_idx, dim_idx]}
     )

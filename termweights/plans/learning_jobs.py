@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,8 +54,9 @@ def latent_topics(
     `num_features` columns) is reduced to its k leading singular dimensions.
     Returns `(doc_id, coordinates, main_dimension, main_dimension_terms)`:
     every document's k coordinates, the dimension where its coordinate is
-    largest in absolute value (null for a document without words), and that
-    dimension's characteristic words, those whose column loads it most.
+    largest in absolute value (null for a document without words), and the
+    characteristic words of that dimension's end, positive or negative, on
+    which the document lies.
     """
     corpus = read_chunk_corpus(spark, tables_dir)
     weights = S.l2_normalize(S.tfidf(corpus)).cache()
@@ -68,30 +70,31 @@ def latent_topics(
         F.transform(
             F.sort_array(F.collect_list(F.struct("dimension", "coordinate"))), lambda e: e["coordinate"]
         ).alias("coordinates"),
-        F.max_by("dimension", F.abs("coordinate")).alias("main_dimension"),
+        F.max_by(F.struct("dimension", F.signum("coordinate").cast("int").alias("end")), F.abs("coordinate")).alias("_main"),
     )
     every_doc = corpus.doc_ids.join(per_doc, "doc_id", "left").select(
-        "doc_id", F.coalesce("coordinates", zeros).alias("coordinates"), "main_dimension"
+        "doc_id", F.coalesce("coordinates", zeros).alias("coordinates"), F.col("_main.dimension").alias("main_dimension"), F.col("_main.end").alias("_end")
     )
     terms = dimension_terms(spark, weights, loadings, num_features, terms_per_dimension)
-    return every_doc.join(F.broadcast(terms), every_doc["main_dimension"] == terms["dimension"], "left").select(
+    return every_doc.join(F.broadcast(terms), (every_doc["main_dimension"] == terms["dimension"]) & (every_doc["_end"] == terms["end"]), "left").select(
         "doc_id", "coordinates", "main_dimension", F.col("terms").alias("main_dimension_terms")
     )
 
 
 def dimension_terms(spark: SparkSession, weights: DataFrame, loadings, num_features: int, n: int) -> DataFrame:
-    """`(dimension, terms)`: per latent dimension, the n words loading it most.
+    """`(dimension, end, terms)`: the n words loading each end (1 or -1) of a latent dimension most.
 
-    Only the n highest-loading columns of each dimension are candidates (a
-    set bounded by k * n); among the words hashed into them, those in more
+    Only the n highest-loading columns of each end are candidates (a set
+    bounded by 2 * k * n); among the words hashed into them, those in more
     documents come first.
     """
-    top = loadings.sort_values(["dimension", "loading", "_slot"], ascending=[True, False, True]).groupby("dimension").head(n)
+    ends = pd.concat([loadings.assign(end=1), loadings.assign(end=-1, loading=-loadings["loading"])])
+    top = ends[ends["loading"] > 0].sort_values(["loading", "_slot"], ascending=[False, True]).groupby(["dimension", "end"]).head(n)
     candidates = F.broadcast(spark.createDataFrame(top))
     words = weights.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
     words = words.withColumn("_slot", L.word_slot(num_features)).join(candidates, "_slot")
-    order = Window.partitionBy("dimension").orderBy(F.desc("loading"), F.desc("doc_freq"), "word")
+    order = Window.partitionBy("dimension", "end").orderBy(F.desc("loading"), F.desc("doc_freq"), "word")
     ranked = words.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= n)
-    return ranked.groupBy("dimension").agg(
+    return ranked.groupBy("dimension", "end").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_rank", "word"))), lambda e: e["word"]).alias("terms")
     )

@@ -16,7 +16,7 @@ from termweights.functions.tokens import token_array
 from termweights.operators import counts as C
 from termweights.operators import index as I
 from termweights.operators import scoring as S
-from termweights.operators.ranking import top_k
+from termweights.operators.ranking import highest, top_k
 from termweights.sources.tables import read_chunk_corpus, read_document_corpus, read_table
 
 
@@ -162,7 +162,7 @@ def topic_keywords(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
     scores = chunk_scores(spark, tables_dir)
     topics = read_table(spark, tables_dir, "doc_topics").select("doc_id", "topic")
     per_topic = scores.join(topics, "doc_id").groupBy("topic", "word").agg(F.sum("tfidf").alias("score"))
-    ranked = top_k(per_topic, ["topic"], [F.desc("score"), F.asc("word")], k)
+    ranked = top_k(per_topic, ["topic"], [highest("score"), F.asc("word")], k)
     return ranked.select("topic", F.col("rank").cast("int"), "word", "score")
 
 
@@ -192,7 +192,7 @@ def search_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     scores = chunk_scores(spark, tables_dir).select("doc_id", "word", "tfidf")
     terms = search_terms(spark, tables_dir).where(F.col("term").isNotNull()).select("query_id", F.col("term").alias("word"))
     hits = terms.join(scores, "word").groupBy("query_id", "doc_id").agg(F.sum("tfidf").alias("score"))
-    ranked = top_k(hits, ["query_id"], [F.desc("score"), F.asc("doc_id")], k)
+    ranked = top_k(hits, ["query_id"], [highest("score"), F.asc("doc_id")], k)
     return ranked.select("query_id", F.col("rank").cast("int"), "doc_id", "score")
 
 

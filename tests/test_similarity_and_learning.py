@@ -192,3 +192,15 @@ def test_nearest_neighbours_match_brute_force_on_random_vectors(spark):
             gn, gc = got[(d, rank)]
             assert abs(gc - c) < 1e-9 and (gn == n or abs(gc - c) < 1e-12)
     assert len(got) == sum(min(k, sum(1 for (a, b), c in brute.items() if d in (a, b) and c > 0)) for d in docs)
+
+
+def test_each_end_of_a_dimension_has_its_own_words(spark):
+    import pandas as pd
+
+    from termweights.plans.learning_jobs import dimension_terms
+
+    weights = spark.createDataFrame([(1, "alpha", 1.0), (2, "beta", 1.0)], "doc_id long, word string, weight double")
+    slot = {row.word: row.slot for row in weights.select("word", L.word_slot(4096).alias("slot")).collect()}
+    loadings = pd.DataFrame({"_slot": [slot["alpha"], slot["beta"]], "dimension": [0, 0], "loading": [0.9, -0.8]})
+    rows = dimension_terms(spark, weights, loadings, 4096, 5).collect()
+    assert {row.end: row.terms for row in rows} == {1: ["alpha"], -1: ["beta"]}
