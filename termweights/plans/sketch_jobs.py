@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from termweights.operators import counts as C
 from termweights.plans.table_jobs import term_counts
+from termweights.sources.tables import read_chunk_corpus
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_doc_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_doc_frequencies(spark: SparkSession, tables_dir: str, log2_registers: int = 18) -> DataFrame:
     """`(word, doc_freq_estimate)` for every word.
 
-    The output lists every word, so it is as large as the vocabulary in any
-    case; the counts come from a map-side combined aggregate whose memory
-    per task is bounded (it spills), and they are exact, which is within any
-    error bound.
+    Each word has a mergeable sketch of its documents, so occurrences are
+    never grouped by document first. Sketches of rare words hold a few hashes
+    and are all but exact. Those of common words have a bounded size and a
+    relative standard error of about 1 / sqrt(2^`log2_registers`), 0.2%.
     """
-    return C.doc_frequencies(term_counts(spark, tables_dir)).select(
-        "word", F.col("doc_freq").alias("doc_freq_estimate")
-    )
+    tokens = C.tokenize(read_chunk_corpus(spark, tables_dir).rows)
+    sketch = F.hll_sketch_agg("doc_id", log2_registers)
+    return tokens.groupBy("word").agg(F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("long").alias("doc_freq_estimate"))
 
 
 def approx_doc_size_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -204,3 +204,12 @@ def test_each_end_of_a_dimension_has_its_own_words(spark):
     loadings = pd.DataFrame({"_slot": [slot["alpha"], slot["beta"]], "dimension": [0, 0], "loading": [0.9, -0.8]})
     rows = dimension_terms(spark, weights, loadings, 4096, 5).collect()
     assert {row.end: row.terms for row in rows} == {1: ["alpha"], -1: ["beta"]}
+
+
+def test_many_copies_form_one_cluster(spark, tmp_out):
+    texts = ["one text in many copies"] * 300 + ["one text in many copies more"] + ["something else entirely", "nothing alike here"]
+    rows = [(i, i, text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "chunk_id long, doc_id long, text string").write.parquet(tmp_out + "/doc_chunks.parquet")
+    clusters = similarity_jobs.near_duplicate_clusters(spark, tmp_out).collect()
+    assert {(r.cluster_id, r.cluster_size) for r in clusters} == {(0, len(clusters))}
+    assert {r.doc_id for r in clusters} >= set(range(300)) and not {r.doc_id for r in clusters} & {301, 302}
