@@ -48,3 +48,14 @@ def tfidf(
 ) -> Column:
     """(word_count / doc_size) * ln(num_docs / doc_freq), the term frequency divided first."""
     return term_frequency(word_count, doc_size) * inverse_doc_frequency(num_docs, doc_freq, ratio)
+
+
+def bm25(num_docs: Column, average_size: Column, k1: float = 1.2, b: float = 0.75) -> Column:
+    """BM25 weight of a word in a document, from `word_count`, `doc_size` and `doc_freq`.
+
+    Repetition saturates at `k1 + 1` times the weight of a single occurrence,
+    and `b` says how far documents above the average size are marked down.
+    """
+    idf = F.log(1 + (num_docs - F.col("doc_freq") + 0.5) / (F.col("doc_freq") + 0.5))
+    damping = k1 * (1 - b + b * F.col("doc_size") / average_size)
+    return idf * F.col("word_count") * (k1 + 1) / (F.col("word_count") + damping)

@@ -8,16 +8,18 @@ session's shared folder unless an output location is passed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweights import session
 from termweights.functions import weights
-from termweights.functions.tokens import token_count
+from termweights.functions.tokens import token_array, token_count
 from termweights.operators import counts as C
 from termweights.operators import index as I
 from termweights.operators import scoring as S
-from termweights.operators.ranking import top_k
+from termweights.operators.ranking import highest, top_k
 from termweights.plans import pipeline
 from termweights.sources import listing, stage_text
 
@@ -123,23 +125,9 @@ def vocabulary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """`(doc_id, group_id, group_size)`: files holding the same words equally often.
-
-    Each document's sorted bag of words is reduced to a SHA-256 fingerprint
-    (with its size and vocabulary length as extra guards); documents are
-    grouped by fingerprint with an aggregate, so a group of many copies is
-    never gathered into one list.
-    """
+    """`(doc_id, group_id, group_size)`: files holding the same words equally often, in groups of two or more."""
     counts = C.corpus_term_counts(listing.read_listing_corpus(spark, tables_dir))
-    bags = I.bag_of_words(counts).select(
-        "doc_id",
-        F.sha2(F.to_json("terms"), 256).alias("_fp"),
-        F.size("terms").alias("_n_words"),
-        F.aggregate("terms", F.lit(0).cast("long"), lambda acc, t: acc + t["word_count"]).alias("_size"),
-    )
-    key = ["_fp", "_n_words", "_size"]
-    groups = bags.groupBy(*key).agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return bags.join(groups.where(F.col("group_size") >= 2), key).select("doc_id", "group_id", "group_size")
+    return I.identical_bags(counts).where(F.col("group_size") >= 2)
 
 
 def _output_dir(spark: SparkSession, job: str, output_dir: str | None) -> str:
@@ -231,15 +219,35 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.
     return tokens.agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words_estimate"))
 
 
-def approx_frequent_terms(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:
+def approx_frequent_terms(spark: SparkSession, tables_dir: str, support: float = 0.001, tracked: int = 100_000) -> DataFrame:
     """`(word, occurrences_estimate)`: words making up at least `support` of all tokens.
 
-    One pass over the tokens: counts are combined on the map side (each task
-    forwards at most its distinct words, never the token stream) and the
-    token total is summed from the per-word counts, so the tokens are not
-    read a second time. The counts are exact, which is within any error bound.
+    One pass over the tokens with a frequent-items sketch of at most
+    `tracked` words a task, whatever the vocabulary. An estimate is never too
+    low, and too high by at most 3.5 / `tracked` of all tokens, so no frequent
+    word is missed.
     """
     tokens = C.tokenize(listing.read_listing_corpus(spark, tables_dir).rows)
-    per_word = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences_estimate"))
-    total = per_word.agg(F.sum("occurrences_estimate").alias("n")).scalar()
-    return per_word.where(F.col("occurrences_estimate") >= F.lit(support) * total)
+    most = math.ceil(2 / support)
+    found = tokens.agg(
+        F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(tracked)).alias("_top"), F.count(F.lit(1)).alias("_total")
+    )
+    return (
+        found.select("_total", F.explode("_top").alias("_word"))
+        .where(F.col("_word.count") >= F.lit(support) * F.col("_total"))
+        .select("_word.item", "_word.count")
+        .toDF("word", "occurrences_estimate")
+    )
+
+
+def key_lines_per_file(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """`(doc_id, rank, byte_offset, line, score)`: the k lines of each file whose distinct words have the largest summed scores."""
+    entries, lines = listing.read_listing(spark, tables_dir)
+    doc_lines = listing.document_lines(entries, lines)
+    scores = S.tfidf(listing.listing_corpus(entries, lines)).select("doc_id", "word", "tfidf")
+    words = doc_lines.select("doc_id", "line_id", "byte_offset", F.explode(F.array_distinct(token_array("line"))).alias("word"))
+    sums = words.join(scores, ["doc_id", "word"]).groupBy("doc_id", "line_id", "byte_offset").agg(F.sum("tfidf").alias("score"))
+    ranked = top_k(sums, ["doc_id"], [highest("score"), F.asc("byte_offset"), F.asc("line_id")], k)
+    return ranked.join(doc_lines.select("line_id", "line"), "line_id").select(
+        "doc_id", F.col("rank").cast("int"), "byte_offset", "line", "score"
+    )

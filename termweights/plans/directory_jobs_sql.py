@@ -104,7 +104,16 @@ SCORE_CORPUS_DIRECTORY_SQL = DIRECTORY_SCORES_CTE + (
     "SELECT doc_id, word, word_count, doc_size, doc_freq, tf * idf AS tfidf FROM scored"
 )
 
-APPROX_FREQUENT_TERMS_SQL = DIRECTORY_SCORES_CTE + (
-    "SELECT word, count(*) AS occurrences_estimate FROM tokens GROUP BY word"
-    " HAVING count(*) >= 0.001 * (SELECT count(*) FROM tokens)"
+WORD_OCCURRENCES_SQL = DIRECTORY_SCORES_CTE + "SELECT word, count(*) AS occurrences FROM tokens GROUP BY word"
+
+KEY_LINES_PER_FILE_SQL = DIRECTORY_SCORES_CTE + r"""
+, words AS (
+  SELECT doc_id, line_id, byte_offset, line, unnest(list_distinct(regexp_extract_all(line, '[^ \t\n\r\f]+'))) AS word FROM doc_lines
+), sums AS (
+  SELECT w.doc_id, line_id, byte_offset, line, sum(tf * idf) AS score FROM words w JOIN scored s ON w.doc_id = s.doc_id AND w.word = s.word
+  GROUP BY w.doc_id, line_id, byte_offset, line
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 12) DESC, byte_offset, line_id) AS rank FROM sums
 )
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, byte_offset, line, score FROM ranked WHERE rank <= 3
+"""

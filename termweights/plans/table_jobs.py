@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweights.corpus import Corpus
 from termweights.functions import weights
-from termweights.functions.tokens import token_array
+from termweights.functions.tokens import token_array, token_count
 from termweights.operators import counts as C
 from termweights.operators import index as I
 from termweights.operators import scoring as S
@@ -133,7 +134,7 @@ def vocabulary_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sparse_document_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """`(doc_id, term_ids, weights)`: documents as sparse score vectors."""
     scores = chunk_scores(spark, tables_dir)
-    vocab = I.vocabulary_index(scores.select("word", "doc_freq").dropDuplicates(["word"]))
+    vocab = I.vocabulary_index(doc_frequencies(spark, tables_dir))
     return I.sparse_vectors(scores, vocab)
 
 
@@ -182,20 +183,64 @@ def search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def search_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """`(query_id, rank, doc_id, score)`: the k best documents per search.
+def _searched_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`(query_id, word)`: the distinct words of each search that has any."""
+    return search_terms(spark, tables_dir).where(F.col("term").isNotNull()).select("query_id", F.col("term").alias("word"))
 
-    A document's score is the sum of its scores for the search's terms. The
-    join runs from the (few) search terms to the score rows of those words
-    only.
-    """
-    scores = chunk_scores(spark, tables_dir).select("doc_id", "word", "tfidf")
-    terms = search_terms(spark, tables_dir).where(F.col("term").isNotNull()).select("query_id", F.col("term").alias("word"))
-    hits = terms.join(scores, "word").groupBy("query_id", "doc_id").agg(F.sum("tfidf").alias("score"))
+
+def _searched_counts(corpus: Corpus, searched: DataFrame) -> DataFrame:
+    """`(doc_id, word, word_count, doc_size, doc_freq)` of the searched words only; sizes count all tokens."""
+    tokens = C.tokenize(corpus.rows).join(searched.select("word").distinct(), "word", "left_semi")
+    counts = C.term_counts(tokens)
+    sizes = corpus.rows.groupBy("doc_id").agg(F.sum(token_count("text")).cast("long").alias("doc_size"))
+    return counts.join(sizes, "doc_id").join(C.doc_frequencies(counts), "word")
+
+
+def _best_documents(searched: DataFrame, scores: DataFrame, k: int) -> DataFrame:
+    """`(query_id, rank, doc_id, score)`: the k documents with the largest summed `weight` for each search."""
+    hits = searched.join(scores, "word").groupBy("query_id", "doc_id").agg(F.sum("weight").alias("score"))
     ranked = top_k(hits, ["query_id"], [highest("score"), F.asc("doc_id")], k)
     return ranked.select("query_id", F.col("rank").cast("int"), "doc_id", "score")
 
 
+def search_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """`(query_id, rank, doc_id, score)`: the k best documents per search, by the sum of their scores for its terms."""
+    corpus, searched = read_chunk_corpus(spark, tables_dir), _searched_words(spark, tables_dir)
+    weight = weights.tfidf(num_docs=C.num_docs_column(corpus.num_docs()))
+    return _best_documents(searched, _searched_counts(corpus, searched).select("word", "doc_id", weight.alias("weight")), k)
+
+
+def bm25_search_ranking(spark: SparkSession, tables_dir: str, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """`(query_id, rank, doc_id, score)`: the k best documents per search by BM25, so length and repetition gain no undue rank."""
+    corpus, searched = read_chunk_corpus(spark, tables_dir), _searched_words(spark, tables_dir)
+    num_docs = C.num_docs_column(corpus.num_docs())
+    average_size = corpus.rows.agg(F.sum(token_count("text")).cast("double").alias("n")).scalar() / num_docs
+    weight = weights.bm25(num_docs, average_size, k1, b)
+    return _best_documents(searched, _searched_counts(corpus, searched).select("word", "doc_id", weight.alias("weight")), k)
+
+
+def sublinear_tf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`(doc_id, word, word_count, doc_freq, score)` with 1 + ln(count) as the term frequency, so repetition doesn't dominate."""
+    corpus = read_chunk_corpus(spark, tables_dir)
+    idf = weights.inverse_doc_frequency(C.num_docs_column(corpus.num_docs()))
+    score = (1 + F.log("word_count")) * idf
+    return C.with_doc_freq(C.corpus_term_counts(corpus)).select("doc_id", "word", "word_count", "doc_freq", score.alias("score"))
+
+
+def per_source_doc_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`(source, word, doc_freq, num_docs)`: documents of each source that have the word there, to compare vocabularies.
+
+    Sources are compared without outer spaces and case; chunks without one
+    form a source of their own, null.
+    """
+    source = F.lower(F.trim("source")).alias("source")
+    rows = read_table(spark, tables_dir, "doc_chunks").where("doc_id is not null").select(source, "doc_id", "text")
+    words = rows.select("source", "doc_id", F.explode(token_array("text")).alias("word")).distinct()
+    freq = words.groupBy("source", "word").agg(F.count(F.lit(1)).alias("doc_freq"))
+    sizes = rows.select("source", "doc_id").distinct().groupBy(F.col("source").alias("_source")).agg(F.count(F.lit(1)).alias("num_docs"))
+    return freq.join(sizes, freq["source"].eqNullSafe(sizes["_source"])).select("source", "word", "doc_freq", "num_docs")
+
+
 def unanswerable_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """`(query_id, reason, n_terms)`: searches none of whose terms is a known word."""
     vocab = C.tokenize(read_chunk_corpus(spark, tables_dir).rows).select("word").distinct()

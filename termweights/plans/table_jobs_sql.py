@@ -110,6 +110,47 @@ SELECT query_id,
 FROM terms WHERE query_id NOT IN (SELECT query_id FROM known)
 """
 
+# The ten best documents of each search by the sum of `weight` over its distinct words.
+_BEST_DOCUMENTS = r"""
+, searched AS (
+  SELECT query_id, unnest(list_distinct(regexp_extract_all(query_text, '[^ \t\n\r\f]+'))) AS word FROM search_terms
+), hits AS (
+  SELECT query_id, doc_id, sum(weight) AS score FROM searched JOIN weighted USING (word) GROUP BY query_id, doc_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, doc_id) AS rank FROM hits
+)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM ranked WHERE rank <= 10
+"""
+
+SEARCH_RANKING_SQL = CHUNK_SCORES_CTE + ", weighted AS (SELECT doc_id, word, tf * idf AS weight FROM scored)" + _BEST_DOCUMENTS
+
+BM25_SEARCH_RANKING_SQL = CHUNK_SCORES_CTE + """
+, average AS (
+  SELECT (SELECT sum(doc_size) FROM sizes) / CAST(num_docs AS DOUBLE) AS size FROM corpus
+), weighted AS (
+  SELECT doc_id, word,
+         ln(1 + (num_docs - doc_freq + 0.5::DOUBLE) / (doc_freq + 0.5::DOUBLE))
+         * word_count * 2.2::DOUBLE / (word_count + 1.2::DOUBLE * (0.25::DOUBLE + 0.75::DOUBLE * doc_size / average.size)) AS weight
+  FROM scored, average
+)""" + _BEST_DOCUMENTS
+
+SUBLINEAR_TF_SCORES_SQL = CHUNK_SCORES_CTE + (
+    "SELECT doc_id, word, word_count, doc_freq, (1 + ln(word_count)) * idf AS score FROM scored"
+)
+
+PER_SOURCE_DOC_FREQUENCIES_SQL = r"""
+WITH rows AS (
+  SELECT lower(trim(source)) AS source, doc_id, text FROM doc_chunks WHERE doc_id IS NOT NULL
+), sizes AS (
+  SELECT source, count(DISTINCT doc_id) AS num_docs FROM rows GROUP BY source
+), words AS (
+  SELECT source, doc_id, unnest(regexp_extract_all(coalesce(text, ''), '[^ \t\n\r\f]+')) AS word FROM rows
+), freqs AS (
+  SELECT source, word, count(DISTINCT doc_id) AS doc_freq FROM words GROUP BY source, word
+)
+SELECT f.source, word, doc_freq, num_docs FROM freqs f JOIN sizes s ON f.source IS NOT DISTINCT FROM s.source
+"""
+
 # Each document of the `documents` table is one row; all rows count.
 SCORE_SHARED_DOCUMENTS_SQL = r"""
 WITH tokens AS (

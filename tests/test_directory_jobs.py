@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 CHECKED = [
     "read_corpus_lines", "corpus_size_directory", "unwritable_document_ids", "excluded_entries",
     "empty_documents", "corpus_summary", "rare_terms", "top_terms_per_file", "vocabulary_stats",
-    "identical_documents", "score_corpus_directory", "approx_frequent_terms",
+    "identical_documents", "score_corpus_directory", "key_lines_per_file",
 ]
 
 

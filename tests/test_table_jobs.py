@@ -13,6 +13,7 @@ CHECKED = [
     "inverse_doc_frequency", "idf_documented_formula", "order_scores", "l2_normalized_scores",
     "pruned_scores", "vocabulary_index", "stop_word_list", "top_documents_per_term",
     "topic_keywords", "unanswerable_searches", "score_shared_documents",
+    "search_ranking", "bm25_search_ranking", "sublinear_tf_scores", "per_source_doc_frequencies",
 ]
 
 
