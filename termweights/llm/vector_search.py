@@ -25,20 +25,22 @@ ERRORS = 4.0
 BLOCK_TYPE = "block long, ids binary, vectors binary, codes binary, lengths binary, products binary"
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
+def usable_vectors(vectors: DataFrame, size: int | None = None) -> DataFrame:
     """`(vec_id, embedding)` of the rows that can be compared.
 
     Null, empty and zero vectors and those with a null, infinite or NaN
-    component go, as do rows without an id and vectors whose size isn't the
-    most common one.
+    component go, as do rows without an id and vectors that don't have
+    `size` components, by default the most common number.
     """
     x = F.col("embedding")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     kept = vectors.select("vec_id", x.cast("array<double>").alias("embedding")).where(
         F.col("vec_id").isNotNull() & x.isNotNull() & finite & F.exists(x, lambda v: v != 0)
     )
-    common = kept.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return kept.where(F.size("embedding") == (common.n if common else 0))
+    if size is None:
+        common = kept.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+        size = common.n if common else 0
+    return kept.where(F.size("embedding") == size)
 
 
 def rotation(size: int, seed: int = 7) -> np.ndarray:
@@ -106,7 +108,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     centre = np.array(usable.agg(*(F.avg(F.col("embedding")[i]) for i in range(size))).first(), float)
     turn = rotation(size)
     index = stored(usable.mapInPandas(_blocks(centre, turn, BLOCK), BLOCK_TYPE), "vector-codes")
-    asked = usable_vectors(queries).dropDuplicates(["vec_id"]).mapInPandas(_blocks(centre, turn, QUERY_BLOCK), BLOCK_TYPE)
+    asked = usable_vectors(queries, size).dropDuplicates(["vec_id"]).mapInPandas(_blocks(centre, turn, QUERY_BLOCK), BLOCK_TYPE)
     asked = asked.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
 
     # Every block of queries is sent to each of the groups that the vectors' blocks are dealt to.
