@@ -3,8 +3,9 @@
 The standard library's parser streams a page's events into blocks, the lines
 that a reader sees. Each block's ratio of text to tags is smoothed with a
 Gaussian over its neighbours, and a threshold between the two clusters of
-ratios marks the dense blocks. The part of the page that holds them is the
-content; its blocks are returned whole, short paragraphs too.
+ratios marks the dense blocks. The part of the page that holds them all is the
+content; its blocks are returned whole, short paragraphs too, after the headline
+that stands before it.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ASIDE = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
 #: Elements that may hold an article.
 HOLDERS = frozenset("article body div main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in an element's class, id or role that mark menus, notices, adverts, sidebars and comments.
 MARKS = frozenset(
     "ad ads advert advertisement advertisements advertising adverts alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination paywall popup promo promoted promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets".split()
@@ -39,11 +41,13 @@ _names = re.compile("[A-Za-z][a-z]*|[A-Z]+").findall
 
 @dataclass
 class Block:
-    """One line of text, the tags since the line before, and the open elements that may hold an article."""
+    """One line of text, the tags since the line before, the open elements that may hold an article, the heading it is part of, and its characters in links."""
 
     text: str
     tags: int
     holders: tuple[int, ...]
+    heading: str | None
+    linked: int
 
 
 class PageReader(HTMLParser):
@@ -53,8 +57,9 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.articles: set[int] = set()
+        self.links: set[int] = set()
         self.pieces: list[str] = []
-        self.tags = self.seen = 0
+        self.tags = self.seen = self.linked = 0
         #: Open elements: name, number, and whether they or an element around them are left out.
         self.open: list[tuple[str, int, bool]] = []
 
@@ -73,9 +78,11 @@ class PageReader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append(Block(text, self.tags, tuple(number for name, number, _ in self.open if name in HOLDERS)))
+            holders = tuple(number for name, number, _ in self.open if name in HOLDERS)
+            heading = next((name for name, _, _ in reversed(self.open) if name in HEADINGS), None)
+            self.blocks.append(Block(text, self.tags, holders, heading, self.linked))
             self.tags = 0
-        self.pieces = []
+        self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -94,6 +101,8 @@ class PageReader(HTMLParser):
         left_out = bool(self.open and self.open[-1][2]) or self._marked(tag, attrs)
         if tag in ("article", "main") and not left_out:
             self.articles.add(self.seen)
+        if tag == "a" and any(name == "href" for name, _ in attrs):
+            self.links.add(self.seen)
         self.open.append((tag, self.seen, left_out))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -115,6 +124,8 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.pieces.append(data)
+            if any(number in self.links for _, number, _ in self.open):
+                self.linked += len(data.strip())
 
 
 def dense_blocks(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
@@ -135,6 +146,24 @@ def dense_blocks(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
     return logs >= threshold
 
 
+def dense_part(blocks: list[Block], dense: np.ndarray) -> list[Block]:
+    """The blocks of the innermost element that holds all dense ones, after the headings that belong to it."""
+    found = [block for block, own in zip(blocks, dense) if own]
+    # A menu beside the text is dense only by its neighbours.
+    found = [block for block in found if 2 * block.linked < len(block.text)] or found
+    around = set.intersection(*(set(block.holders) for block in found))
+    if not around:
+        return blocks
+    # Elements are numbered as they open, so the innermost has the highest number.
+    inside = [max(around) in block.holders for block in blocks]
+    part = [block for block, own in zip(blocks, inside) if own]
+    if any(block.heading == "h1" for block in part):
+        return part
+    before = [block for block in blocks[: inside.index(True)] if block.heading]
+    beside = [block for block in before if around.issuperset(block.holders)]
+    return (beside or [block for block in before if block.heading == "h1"][-1:]) + part
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's content, in order, one a line; empty if it has none."""
     if not html:
@@ -148,16 +177,10 @@ def main_text(html: str | None) -> str:
         return ""
     sizes = np.array([len(block.text) for block in blocks], float)
     dense = dense_blocks(sizes / np.array([max(block.tags, 1) for block in blocks]))
-    # The content is what the page calls its article, if dense text stands there; else the innermost element with most of that text.
-    held: dict[int, float] = {}
-    for block, size, own in zip(blocks, sizes, dense):
-        for holder in block.holders if own else ():
-            held[holder] = held.get(holder, 0) + size
-    content = {holder for holder in held if holder in reader.articles}
-    if not content and held:
-        most = 0.7 * sizes[dense].sum()
-        content = {max((holder for holder, size in held.items() if size >= most), default=min(held))}
-    return "\n".join(block.text for block in blocks if not content or not content.isdisjoint(block.holders))
+    # The content is what the page calls its article, if dense text stands there.
+    content = {holder for block, own in zip(blocks, dense) if own for holder in block.holders if holder in reader.articles}
+    part = [block for block in blocks if not content.isdisjoint(block.holders)] if content else dense_part(blocks, dense)
+    return "\n".join(block.text for block in part)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
