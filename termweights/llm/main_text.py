@@ -11,7 +11,7 @@ that stands before it.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import numpy as np
@@ -36,18 +36,23 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MARKS = frozenset(
     "ad ads advert advertisement advertisements advertising adverts alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination paywall popup promo promoted promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets".split()
 )
+#: Marks of what stands below an article and may be longer than it.
+BELOW = frozenset("comment comments discussion disqus related replies reply respond".split())
+#: Words beside a mark that tell what an element has, not what it is, as in "has-sidebar" or "comments-open".
+TRAITS = frozenset("closed disabled enabled has no open with without".split())
 _names = re.compile("[A-Za-z][a-z]*|[A-Z]+").findall
 
 
 @dataclass
 class Block:
-    """One line of text, the tags since the line before, the open elements that may hold an article, the heading it is part of, and its characters in links."""
+    """One line of text, the tags since the line before, the open elements that may hold an article, the heading it is part of, its characters in links, and the marked elements around it."""
 
     text: str
     tags: int
     holders: tuple[int, ...]
     heading: str | None
     linked: int
+    marked: tuple[int, ...]
 
 
 class PageReader(HTMLParser):
@@ -57,30 +62,36 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.articles: set[int] = set()
+        self.mains: set[int] = set()
+        #: Elements with marks, and whether these are of BELOW.
+        self.marks: dict[int, bool] = {}
         self.links: set[int] = set()
         self.pieces: list[str] = []
         self.tags = self.seen = self.linked = 0
         #: Open elements: name, number, and whether they or an element around them are left out.
         self.open: list[tuple[str, int, bool]] = []
 
-    def _marked(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        in_article = any(name == "article" for name, _, _ in self.open)
-        if tag in ASIDE or tag == "header" and not in_article:
-            return True
+    def _marks(self, tag: str, attributes: list[tuple[str, str | None]]) -> set[str]:
+        """The marks in an element's class, id and role."""
+        in_article = any(name in ("article", "main") for name, _, _ in self.open)
         # Blogs describe a whole article in its class, as in "post comments-open".
         if tag in ("html", "body", "main") or tag == "article" and not in_article:
-            return False
-        values = " ".join(value for name, value in attributes if name in ("class", "id", "role") and value)
-        words = {word.lower() for word in _names(values)}
+            return set()
+        values = {name: value for name, value in attributes if name in ("class", "id", "role") and value}
+        # Headings and sections of an article have ids made from their titles; only readers' comments are named so too.
+        if in_article and (tag in HEADINGS or tag == "section" and values.get("id") != "comments"):
+            values.pop("id", None)
+        named = [{word.lower() for word in _names(name)} for value in values.values() for name in value.split()]
+        words = set().union(*(name for name in named if TRAITS.isdisjoint(name)))
         # The page's own header stands right below its body; deeper ones may be an article's.
-        return not MARKS.isdisjoint(words) or "header" in words and bool(self.open) and self.open[-1][0] == "body"
+        return words & (MARKS | {"header"} if self.open and self.open[-1][0] == "body" else MARKS)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
             holders = tuple(number for name, number, _ in self.open if name in HOLDERS)
             heading = next((name for name, _, _ in reversed(self.open) if name in HEADINGS), None)
-            self.blocks.append(Block(text, self.tags, holders, heading, self.linked))
+            self.blocks.append(Block(text, self.tags, holders, heading, self.linked, tuple(number for _, number, _ in self.open if number in self.marks)))
             self.tags = 0
         self.pieces, self.linked = [], 0
 
@@ -98,9 +109,14 @@ class PageReader(HTMLParser):
             # Its start ends a head that has no end tag.
             self.open = [element for element in self.open if element[0] == "html"]
         self.seen += 1
-        left_out = bool(self.open and self.open[-1][2]) or self._marked(tag, attrs)
+        in_article = any(name == "article" for name, _, _ in self.open)
+        left_out = bool(self.open and self.open[-1][2]) or tag in ASIDE or tag == "header" and not in_article
+        if marks := self._marks(tag, attrs):
+            self.marks[self.seen] = not marks.isdisjoint(BELOW)
         if tag in ("article", "main") and not left_out:
             self.articles.add(self.seen)
+            if tag == "main" or not in_article:
+                self.mains.add(self.seen)
         if tag == "a" and any(name == "href" for name, _ in attrs):
             self.links.add(self.seen)
         self.open.append((tag, self.seen, left_out))
@@ -146,6 +162,47 @@ def dense_blocks(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
     return logs >= threshold
 
 
+def unmarked_blocks(reader: PageReader) -> list[Block]:
+    """The page's blocks without those of marked elements, unless these hold the page's article or most of its text.
+
+    What stands below an article may be longer than it, so such elements need nearly all of the text.
+    """
+    blocks = reader.blocks
+    if not reader.marks or not blocks:
+        return blocks
+    # Long replies would make the article's own text look thin, so all text outside links counts.
+    sizes = [max(len(block.text) - block.linked, 0) for block in blocks]
+    standing = dict(reader.marks)
+    # Several articles may be teasers or comments; a lone one, or the main element, is the page's.
+    mains = {holder for block in blocks for holder in block.holders if holder in reader.mains}
+    if len(mains) == 1:
+        for block in blocks:
+            if not mains.isdisjoint(block.holders):
+                for mark in block.marked:
+                    if mark < min(mains):
+                        standing.pop(mark, None)
+    while True:
+        held: dict[int, int] = {}
+        for block, size in zip(blocks, sizes):
+            marks = [mark for mark in block.marked if mark in standing]
+            first = next((mark for mark in marks if standing[mark]), marks[0] if marks else 0)
+            held[first] = held.get(first, 0) + size
+        every = sum(held.values())
+        above = sum(size for mark, size in held.items() if not standing.get(mark))
+        spared = [mark for mark, size in held.items() if mark and size > (0.9 * every if standing[mark] else 0.5 * above)]
+        if not spared:
+            break
+        for mark in spared:
+            del standing[mark]
+    kept, tags = [], 0
+    for block in blocks:
+        tags += block.tags
+        if standing.keys().isdisjoint(block.marked):
+            kept.append(replace(block, tags=tags))
+            tags = 0
+    return kept
+
+
 def dense_part(blocks: list[Block], dense: np.ndarray) -> list[Block]:
     """The blocks of the innermost element that holds all dense ones, after the headings that belong to it."""
     found = [block for block, own in zip(blocks, dense) if own]
@@ -172,11 +229,10 @@ def main_text(html: str | None) -> str:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    blocks = reader.blocks
+    blocks = unmarked_blocks(reader)
     if not blocks:
         return ""
-    sizes = np.array([len(block.text) for block in blocks], float)
-    dense = dense_blocks(sizes / np.array([max(block.tags, 1) for block in blocks]))
+    dense = dense_blocks(np.array([len(block.text) / max(block.tags, 1) for block in blocks]))
     # The content is what the page calls its article, if dense text stands there.
     content = {holder for block, own in zip(blocks, dense) if own for holder in block.holders if holder in reader.articles}
     part = [block for block in blocks if not content.isdisjoint(block.holders)] if content else dense_part(blocks, dense)
