@@ -25,6 +25,8 @@ from termweights.llm.storage import bound_batches
 BLOCKS = frozenset(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements whose inside can't end a paragraph around them.
+SCOPES = frozenset("button caption html object table td template th".split())
 #: Elements without content, which have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold an article's text.
@@ -95,16 +97,24 @@ class PageReader(HTMLParser):
             self.tags = 0
         self.pieces, self.linked = [], 0
 
+    def end_paragraph(self) -> None:
+        """Close an open p and what is open inside it, as the start of any block does."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == "p":
+                del self.open[i:]
+            elif self.open[i][0] not in SCOPES:
+                continue
+            break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_block()
+            self.end_paragraph()
         elif tag == "br":
             self.pieces.append(" ")
         if tag in VOID:
             return
-        if tag == "p" and self.open and self.open[-1][0] == "p":
-            self.open.pop()
         if tag == "body":
             # Its start ends a head that has no end tag.
             self.open = [element for element in self.open if element[0] == "html"]
