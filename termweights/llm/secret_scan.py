@@ -44,7 +44,7 @@ ISSUER_RULES = (
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("login_url", r"[a-z]{2,10}://[A-Za-z0-9._-]{1,64}:[A-Za-z0-9._!$-]{3,64}@"),
+    Rule("login_url", r"[a-z]{2,10}://[A-Za-z0-9._-]+:[A-Za-z0-9._!$-]{3,}@"),
 )
 
 Query = frozenset[frozenset[str]]
