@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweights.llm import bpe_automaton, language_model, line_dedup, mixing, quality_rules, secret_scan, simhash, vector_search
+from termweights.llm import bpe_automaton, language_model, line_dedup, mixing, quality_rules, secret_scan, sharding, simhash, source_divergence, vector_search
 from termweights.sources.tables import read_table
 
 #: Shares of the training tokens that documents of each kind should have.
@@ -81,3 +81,17 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = quality_rules.fit_rules(docs, read_table(spark, tables_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality_rules.judge_documents(docs, rules).select("doc_id", *(F.col(f"statistics.{name}") for name in counts), "base_failed", "kept")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its shard of eight and its slot there, in a shuffled order that the ids fix; with the text's size and checksum."""
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 1).cast("long")
+    docs = _documents(spark, tables_dir).select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = sharding.deal_to_shards(docs, keys=["doc_id", "text_crc32", "size"], shards=8)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the wording of each source differs from every other one of its language, and its 200 most particular terms."""
+    return source_divergence.compare_sources(read_table(spark, tables_dir, "documents").select("lang", "source", "text"))
