@@ -106,16 +106,22 @@ def _copy(arcs: np.ndarray, columns: np.ndarray, a: int, ab: int) -> None:
 
 
 class _Remembered(dict):
-    """Calls `make` for a missing key and keeps the first `most` results, which hold the frequent keys; long keys aren't kept."""
+    """Calls `make` for a missing key and keeps up to `most` results, from a key's second time on; long keys aren't kept."""
 
     def __init__(self, make: Callable, most: int) -> None:
         super().__init__()
         self.make, self.most = make, most
+        #: Marks keys met once, by their hashes, so that keys that never return take no room.
+        self.met = bytearray(1 << 20)
 
     def __missing__(self, key):
         value = self.make(key)
         if len(self) < self.most and len(key) <= 64:
-            self[key] = value
+            place = hash(key) & 0xFFFFF
+            if self.met[place]:
+                self[key] = value
+            else:
+                self.met[place] = 1
         return value
 
 
@@ -126,7 +132,7 @@ class _Joined(Exception):
 class Encoder:
     """Encodes and decodes texts, remembering up to `most` words and as many space-separated parts of texts."""
 
-    def __init__(self, automaton: Automaton, most: int = 500_000) -> None:
+    def __init__(self, automaton: Automaton, most: int = 150_000) -> None:
         self.labels, self.special = automaton.labels, automaton.special
         self.ids = {label: i for i, label in enumerate(automaton.labels) if label and i not in automaton.special.values()}
         #: The lengths of the labels longer than four bytes by their first four.
