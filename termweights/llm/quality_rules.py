@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweights.llm.storage import bound_batches
+from termweights.llm.storage import bound_batches, stored
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -202,7 +202,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, **
         .groupBy("doc_id").agg(F.min("quality").alias("_quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     )
-    known = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # Written first, so that only labelled texts are counted.
+    known = stored(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
     rows = (
         with_statistics(known).where(~base_failed())
         .select("doc_id", (F.col("_quality") == 0).alias("bad"), *(ratio(name).alias(name) for name in RATIOS))
