@@ -9,7 +9,8 @@ misses; a step needs only sums over the documents.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import zlib
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,22 +22,28 @@ from pyspark.sql import functions as F
 from termweights.llm.storage import bound_batches, stored
 
 
+#: Every word has one of these columns by its hash, so none is left out and the model's size is fixed.
+COLUMNS = 1 << 18
+
+
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def _columns(words: list[bytes]) -> np.ndarray:
+    return np.unique(np.fromiter(map(zlib.crc32, set(words)), np.int64) % COLUMNS)
+
+
 @dataclass
 class DomainClassifier:
-    """Softmax regression on which of the known words a text holds."""
+    """Softmax regression on which words a text holds."""
 
     domains: list[str]
-    vocabulary: dict[bytes, int]
     weights: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, text: str | None) -> np.ndarray:
-        known = [i for i in map(self.vocabulary.get, set(_words(text))) if i is not None]
-        return _softmax(self.bias + self.weights[known].sum(0))
+    def probabilities(self, words: list[bytes]) -> np.ndarray:
+        return _softmax(self.bias + self.weights[_columns(words)].sum(0))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -61,37 +68,32 @@ def _regress(row: np.ndarray, word: np.ndarray, domain: np.ndarray, n_words: int
     return theta[:-1], theta[-1]
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = 6000, max_words: int = 30_000, least_texts: int = 5) -> DomainClassifier:
+def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = 6000) -> DomainClassifier:
     """Learn from `docs (doc_id, text)` and `labelled (doc_id, domain)`.
 
     At most `max_labelled` labelled documents, picked by a hash of their id,
-    and the `max_words` words that most of them hold are used. Nulls are left
-    out; a document with several domains takes the first by name.
+    are used. Nulls are left out; a document with several domains takes the
+    first by name.
     """
     bound_batches(docs.sparkSession)
     chosen = (
         labelled.where("doc_id is not null and domain is not null").groupBy("doc_id").agg(F.min("domain").alias("_domain"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     )
-    split = F.pandas_udf(lambda texts: texts.map(lambda text: list(set(_words(text))), na_action=None), "array<binary>")
-    texts = docs.where("doc_id is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    held = stored(texts.select("doc_id", "_domain", split("text").alias("words")).dropDuplicates(["doc_id"]), "labelled-words")
-    words = held.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= least_texts)
-    common = words.orderBy(F.desc("count"), "word").limit(max_words).select("word").collect()
-    vocabulary = {bytes(row.word): i for i, row in enumerate(common)}
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def numbers(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda words: np.array(sorted(shared.value[w] for w in map(bytes, words) if w in shared.value), "<i4").tobytes())
-
-    rows = held.select("doc_id", "_domain", F.pandas_udf(numbers, "binary")("words").alias("words")).orderBy("doc_id").collect()
+    texts = stored(docs.where("doc_id is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "labelled-texts")
+    columns = F.pandas_udf(lambda texts: texts.map(lambda text: _columns(_words(text)).astype("<i4").tobytes(), na_action=None), "binary")
+    rows = texts.select("doc_id", "_domain", columns("text").alias("columns")).orderBy("doc_id").collect()
     domains = sorted({row["_domain"] for row in rows})
     if not domains:
-        return DomainClassifier([], {}, np.zeros((0, 0)), np.zeros(0))
-    word = [np.frombuffer(row.words, "<i4") for row in rows]
-    own = np.repeat(np.arange(len(rows)), [len(x) for x in word])
+        return DomainClassifier([], np.zeros((COLUMNS, 0)), np.zeros(0))
+    column = [np.frombuffer(row.columns, "<i4") for row in rows]
+    own = np.repeat(np.arange(len(rows)), [len(x) for x in column])
     domain = np.array([domains.index(row["_domain"]) for row in rows])
-    return DomainClassifier(domains, vocabulary, *_regress(own, np.concatenate(word), domain, len(vocabulary), len(domains)))
+    used, place = np.unique(np.concatenate(column), return_inverse=True)
+    weights, bias = _regress(own, place, domain, len(used), len(domains))
+    spread = np.zeros((COLUMNS, len(domains)))
+    spread[used] = weights
+    return DomainClassifier(domains, spread, bias)
 
 
 def with_domains(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
@@ -100,37 +102,21 @@ def with_domains(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
     def predict(texts: pd.Series) -> pd.DataFrame:
-        own = shared.value
-        return pd.DataFrame({"n_tokens": [len(_words(text)) for text in texts], "domains": [own.probabilities(text) for text in texts]})
+        words = texts.map(_words, na_action=None)
+        return pd.DataFrame({"n_tokens": words.map(len), "domains": words.map(shared.value.probabilities)})
 
     read = F.pandas_udf(predict, "n_tokens long, domains array<double>")
     return docs.withColumn("_read", read("text")).withColumns({"n_tokens": F.col("_read.n_tokens"), "domains": F.col("_read.domains")}).drop("_read")
 
 
-def fit_rates(documents: DataFrame, domains: list[str], targets: Mapping[str, float], whole: str, tolerance: float = 1e-4, max_steps: int = 40) -> Column:
-    """The rate of a document as an expression over `domains`, such that domains reach `targets`.
-
-    `documents` has `n_tokens` and `domains`. `targets` are shares of the
-    mixture. Its size is such that a document that is surely of the domain
-    `whole` is taken once. Domains that hold no tokens are left out and the other
-    targets rescaled. If no rates reach the targets, the last, closest ones
-    are returned.
-    """
-    p = [F.col("domains")[k] for k in range(len(domains))]
-    held = documents.agg(*(F.sum(F.col("n_tokens") * x) for x in p)).first() if domains else ()
-    used = [k for k, name in enumerate(domains) if targets.get(name, 0) > 0 and (held[k] or 0) > 1e-6]
-    rate = F.lit(1.0)
-    if whole not in [domains[k] for k in used]:
-        return rate
-    share = np.array([targets[domains[k]] if k in used else 0.0 for k in range(len(domains))])
-    wanted = share / share[domains.index(whole)] * held[domains.index(whole)]
-    surely = 1.0
+def _descend(documents: DataFrame, p: list[Column], rate: Column, free: Column, wanted: np.ndarray, whole: int, tolerance: float, max_steps: int) -> tuple[Column, float]:
+    """Move the rates of `free` documents until the expected tokens of all domains are `wanted`; also by how much a document surely of domain `whole` moved."""
+    moved, n = 0.0, F.col("n_tokens")
     products = [(i, j) for i in range(len(p)) for j in range(i, len(p))]
     for _ in range(max_steps):
-        n = F.col("n_tokens")
-        at = documents.select("n_tokens", "domains", rate.alias("_rate"))
-        free = F.when(F.col("_rate") > 0, n).otherwise(0)
-        sums = at.agg(*(F.sum(n * F.col("_rate") * x) for x in p), *(F.sum(free * p[i] * p[j]) for i, j in products)).first()
+        at = documents.select("n_tokens", "domains", rate.alias("_rate"), free.alias("_free"))
+        moves = F.when(F.col("_free") & (F.col("_rate") > 0), n).otherwise(0)
+        sums = at.agg(*(F.sum(n * F.col("_rate") * x) for x in p), *(F.sum(moves * p[i] * p[j]) for i, j in products)).first()
         miss = wanted - np.array(sums[: len(p)])
         if np.abs(miss).max() <= tolerance * wanted.sum():
             break
@@ -139,9 +125,39 @@ def fit_rates(documents: DataFrame, domains: list[str], targets: Mapping[str, fl
             curve[i, j] = curve[j, i] = value
         # The gradient in the scale where all domains' misses shrink alike.
         step = np.linalg.lstsq(curve, miss, rcond=1e-10)[0]
-        rate = F.greatest(F.lit(0.0), reduce(Column.__add__, (x * F.lit(float(s)) for x, s in zip(p, step)), rate))
-        surely = max(0.0, surely + float(step[domains.index(whole)]))
-    return rate / surely if surely else rate
+        change = reduce(Column.__add__, (x * F.lit(float(s)) for x, s in zip(p, step)))
+        rate = F.greatest(F.lit(0.0), rate + F.when(free, change).otherwise(0.0))
+        moved += float(step[whole])
+    return rate, moved
+
+
+def fit_rates(
+    documents: DataFrame, domains: list[str], targets: Mapping[str, float], whole: str, near: float = 0.2, tolerance: float = 1e-4, max_steps: int = 40
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds each document's `rate`, such that domains reach `targets`.
+
+    `documents` has `n_tokens` and `domains`. `targets` are shares of the
+    mixture. Its size is such that a document that is surely of the domain
+    `whole` is taken once. Rates within `near` of one are then set to one, so
+    that doubts about documents of the main domain neither lose nor repeat any,
+    and the others are fitted again to make up the difference. Domains that
+    hold no tokens are left out and the other targets rescaled. If no rates
+    reach the targets, the last, closest ones are used.
+    """
+    p = [F.col("domains")[k] for k in range(len(domains))]
+    held = documents.agg(*(F.sum(F.col("n_tokens") * x) for x in p)).first() if domains else ()
+    used = [k for k, name in enumerate(domains) if targets.get(name, 0) > 0 and (held[k] or 0) > 1e-6]
+    if whole not in [domains[k] for k in used]:
+        return lambda df: df.withColumn("rate", F.lit(1.0))
+    share = np.array([targets[domains[k]] if k in used else 0.0 for k in range(len(domains))])
+    k = domains.index(whole)
+    wanted = share / share[k] * held[k]
+    first, moved = _descend(documents, p, F.lit(1.0), F.lit(True), wanted, k, tolerance, max_steps)
+    scale = max(0.0, 1 + moved) or 1.0
+    settled = F.abs(F.col("_first") - 1) <= near
+    start = F.when(settled, 1.0).otherwise(F.col("_first"))
+    last, _ = _descend(documents.withColumn("_first", first / scale), p, start, ~settled, wanted / scale, k, tolerance, max_steps)
+    return lambda df: df.withColumn("_first", first / scale).withColumn("rate", last).drop("_first")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], whole: str) -> DataFrame:
@@ -153,17 +169,13 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], whol
     """
     classifier = fit_domains(docs, labelled)
     read = stored(with_domains(docs, classifier), "document-domains")
-    rate = fit_rates(read, classifier.domains, targets, whole)
+    with_rates = fit_rates(read, classifier.domains, targets, whole)
     named = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)).cast("array<string>"), F.col("domains"))
-    return read.withColumn("rate", rate).withColumn("domains", named)
-
+    return with_rates(read).withColumn("domains", named)
 
-def draw(mixed: DataFrame, near: float = 0.2) -> DataFrame:
-    """Take each row of a mixture as often as its `rate` says; a hash of the row settles the fraction, so reruns agree.
 
-    Rates within `near` of one count as one, so that the classifier's doubts
-    about documents of the main domain neither lose nor repeat any.
-    """
+def draw(mixed: DataFrame) -> DataFrame:
+    """Take each row of a mixture as often as its `rate` says; a hash of the row settles the fraction, so reruns agree."""
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    copies = F.when(F.abs(F.col("rate") - 1) <= near, 1).otherwise(F.floor(F.col("rate") + chance)).cast("int")
+    copies = F.floor(F.col("rate") + chance).cast("int")
     return mixed.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
