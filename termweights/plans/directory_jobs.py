@@ -17,11 +17,15 @@ from termweights import session
 from termweights.functions import weights
 from termweights.functions.tokens import token_array, token_count
 from termweights.operators import counts as C
+from termweights.operators import frequency_model
 from termweights.operators import index as I
 from termweights.operators import scoring as S
+from termweights.operators.phrases import word_pairs
 from termweights.operators.ranking import highest, top_k
 from termweights.plans import pipeline
 from termweights.sources import listing, stage_text
+from termweights.sources.directory import read_corpus_directory
+from termweights.sources.tables import read_chunk_corpus
 
 
 def read_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,10 +48,7 @@ def directory_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unwritable_document_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """`(doc_id, reason)`: ids holding '@', a tab or a line break, checked before any write."""
     entries, _ = listing.read_listing(spark, tables_dir)
-    ids = listing.document_ids(entries)
-    return ids.select("doc_id", stage_text.unwritable_reason("doc_id").alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return stage_text.unwritable_ids(listing.document_ids(entries))
 
 
 def excluded_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,28 +135,34 @@ def _output_dir(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return output_dir if output_dir else session.job_dir(spark, job)
 
 
-def _sized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.with_doc_size(C.corpus_term_counts(listing.read_listing_corpus(spark, tables_dir)))
+LEFT_OUT = "-left-out"
+
+
+def _report_left_out(spark: SparkSession, tables_dir: str, written: stage_text.Written) -> DataFrame:
+    """Write the documents that a text folder lacks as a table beside it, named after it with LEFT_OUT; return the written rows."""
+    unwritable_document_ids(spark, tables_dir).write.mode("overwrite").parquet(written.path.rstrip("/") + LEFT_OUT)
+    return written.rows
 
 
 def write_term_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the directory's term counts as a text folder; return `(line_no, line)`."""
+    """Write the directory's term counts as a text folder, and a table of the ids left out beside it; return `(line_no, line)`."""
     counts = C.corpus_term_counts(listing.read_listing_corpus(spark, tables_dir))
     out = stage_text.write_term_counts(counts, _output_dir(spark, "write_term_counts", output_dir))
-    return out.rows
+    return _report_left_out(spark, tables_dir, out)
 
 
 def write_doc_sizes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the directory's counts with sizes as a text folder; return `(line, doc_order)`."""
-    out = stage_text.write_doc_sizes(_sized(spark, tables_dir), _output_dir(spark, "write_doc_sizes", output_dir))
-    return out.rows
+    """Write the directory's counts with sizes as a text folder, and a table of the ids left out beside it; return `(line, doc_order)`."""
+    sized = C.with_doc_size(C.corpus_term_counts(listing.read_listing_corpus(spark, tables_dir)))
+    out = stage_text.write_doc_sizes(sized, _output_dir(spark, "write_doc_sizes", output_dir))
+    return _report_left_out(spark, tables_dir, out)
 
 
 def write_scores(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the directory's scores as a text folder; return `(line_no, doc_word, tfidf, line)`."""
+    """Write the directory's scores as a text folder, and a table of the ids left out beside it; return `(line_no, doc_word, tfidf, line)`."""
     scores = directory_scores(spark, tables_dir).select("doc_id", "word", "tfidf")
     out = stage_text.write_scores(scores, _output_dir(spark, "write_scores", output_dir))
-    return out.rows
+    return _report_left_out(spark, tables_dir, out)
 
 
 def score_corpus_directory(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
@@ -251,3 +258,43 @@ def key_lines_per_file(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
     return ranked.join(doc_lines.select("line_id", "line"), "line_id").select(
         "doc_id", F.col("rank").cast("int"), "byte_offset", "line", "score"
     )
+
+
+def phrase_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`(first_word, second_word, pair_count, doc_freq, lift)` of all words that stand next to each other in a line."""
+    return word_pairs(listing.read_listing_corpus(spark, tables_dir).rows)
+
+
+def score_new_files(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Score the directory's files by the word frequencies of the chunk collection, which are first stored under `output_root`.
+
+    Returns `(doc_id, word, word_count, doc_size, doc_freq, tfidf)`, without
+    a score where the collection lacks the word.
+    """
+    folder = f"{_output_dir(spark, 'score_new_files', output_root).rstrip('/')}/frequencies"
+    model = frequency_model.store_model(read_chunk_corpus(spark, tables_dir), folder)
+    return frequency_model.score_new(listing.read_listing_corpus(spark, tables_dir), model)
+
+
+def score_file_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """`(doc_id, word, word_count, doc_size, doc_freq, tfidf)` of every file directly in a folder of text files."""
+    return S.tfidf(read_corpus_directory(spark, folder))
+
+
+def scoring_run_report(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Score the directory into its three stage folders and account for all that was read.
+
+    Returns `(outcome, documents, n_lines, tokens, pairs)`, a row for each of
+    the outcomes written, empty, unwritable and ignored. The same for every
+    file is kept as `Files` under the output root, and the unwritable ids as
+    `LeftOut`.
+    """
+    root = _output_dir(spark, "scoring_run_report", output_root).rstrip("/")
+    entries, lines = listing.read_listing(spark, tables_dir)
+    corpus = listing.listing_corpus(entries, lines)
+    result = pipeline.run(corpus, root)
+    result.left_out.write.mode("overwrite").parquet(f"{root}/LeftOut")
+    read = listing.unique_lines(lines).select(F.col("file_name").alias("doc_id"))
+    totals = pipeline.account(result, corpus.doc_ids, read, f"{root}/Files")
+    rows = [(outcome, *(own[name] for name in ("documents", "n_lines", "tokens", "pairs"))) for outcome, own in totals.items()]
+    return spark.createDataFrame(rows, "outcome string, documents long, n_lines long, tokens long, pairs long")

@@ -117,3 +117,55 @@ KEY_LINES_PER_FILE_SQL = DIRECTORY_SCORES_CTE + r"""
 )
 SELECT doc_id, CAST(rank AS INTEGER) AS rank, byte_offset, line, score FROM ranked WHERE rank <= 3
 """
+
+PHRASE_CANDIDATES_SQL = DIRECTORY_SCORES_CTE + r"""
+, split AS (
+  SELECT doc_id, regexp_extract_all(line, '[^ \t\n\r\f]+') AS words FROM doc_lines
+), pairs AS (
+  SELECT doc_id, unnest(words[:-2]) AS first_word, unnest(words[2:]) AS second_word FROM split WHERE len(words) > 1
+), counted AS (
+  SELECT first_word, second_word, count(*) AS pair_count, count(DISTINCT doc_id) AS doc_freq FROM pairs GROUP BY first_word, second_word
+)
+SELECT first_word, second_word, pair_count, doc_freq,
+       CAST(pair_count AS DOUBLE) * sum(pair_count) OVER () / (CAST(sum(pair_count) OVER (PARTITION BY first_word) AS DOUBLE)
+       * sum(pair_count) OVER (PARTITION BY second_word)) AS lift
+FROM counted
+"""
+
+SCORE_NEW_FILES_SQL = DIRECTORY_SCORES_CTE + r"""
+, known AS (
+  SELECT DISTINCT doc_id, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM doc_chunks WHERE doc_id IS NOT NULL
+), known_freqs AS (
+  SELECT word, count(*) AS doc_freq FROM known GROUP BY word
+), known_size AS (
+  SELECT count(DISTINCT doc_id) AS num_docs FROM doc_chunks
+)
+SELECT c.doc_id, c.word, c.word_count, s.doc_size, coalesce(f.doc_freq, 0) AS doc_freq,
+       CAST(c.word_count AS DOUBLE) / s.doc_size * ln(CAST(CAST(CAST(n.num_docs AS DOUBLE) / f.doc_freq AS REAL) AS DOUBLE)) AS tfidf
+FROM counts c JOIN sizes s USING (doc_id) LEFT JOIN known_freqs f USING (word), known_size n
+"""
+
+SCORE_DRIFT_BY_DAY_SQL = DIRECTORY_SCORES_CTE + r"""
+, gained AS (
+  SELECT doc_id, word, min(CAST(read_at AS DATE)) AS day
+  FROM (SELECT doc_id, read_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM doc_lines) GROUP BY doc_id, word
+), daily AS (
+  SELECT day, word, count(*) AS new_docs FROM gained GROUP BY day, word
+)
+SELECT day, word, new_docs, CAST(sum(new_docs) OVER (PARTITION BY word ORDER BY day) AS BIGINT) AS doc_freq FROM daily
+"""
+
+SCORING_RUN_REPORT_SQL = DIRECTORY_SCORES_CTE + r"""
+, files AS (
+  SELECT doc_id, (SELECT count(*) FROM doc_lines l WHERE l.doc_id = d.doc_id) AS n_lines,
+         (SELECT coalesce(sum(word_count), 0) FROM counts c WHERE c.doc_id = d.doc_id) AS tokens,
+         (SELECT count(*) FROM counts c WHERE c.doc_id = d.doc_id) AS pairs
+  FROM docs d
+), outcomes AS (
+  SELECT *, CASE WHEN regexp_matches(doc_id, '[@\t\r\n]') THEN 'unwritable' WHEN tokens = 0 THEN 'empty' ELSE 'written' END AS outcome FROM files
+)
+SELECT o.outcome, count(doc_id) AS documents, CAST(coalesce(sum(n_lines), 0) AS BIGINT) AS n_lines, CAST(coalesce(sum(tokens), 0) AS BIGINT) AS tokens,
+       CAST(coalesce(sum(pairs), 0) AS BIGINT) AS pairs
+FROM (VALUES ('written'), ('empty'), ('unwritable')) o(outcome) LEFT JOIN outcomes USING (outcome) GROUP BY o.outcome
+UNION ALL SELECT 'ignored', 0, (SELECT count(*) FROM lines) - (SELECT count(*) FROM doc_lines), 0, 0
+"""

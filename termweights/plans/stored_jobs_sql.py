@@ -135,6 +135,10 @@ SELECT doc_id, word, word_count, doc_size, doc_freq,
 FROM stats
 """
 
+MAINTAINED_DOC_FREQUENCIES_SQL = MERGED_DOCUMENTS_CTE + (
+    "SELECT word, count(DISTINCT doc_id) AS doc_freq, (SELECT count(DISTINCT doc_id) FROM merged) AS num_docs FROM tokens GROUP BY word"
+)
+
 CHUNK_QUARANTINE_SQL = r"""
 SELECT chunk_id, doc_id, reason FROM (
   SELECT c.chunk_id, c.doc_id,

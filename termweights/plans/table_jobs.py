@@ -183,7 +183,7 @@ def search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _searched_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def searched_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """`(query_id, word)`: the distinct words of each search that has any."""
     return search_terms(spark, tables_dir).where(F.col("term").isNotNull()).select("query_id", F.col("term").alias("word"))
 
@@ -196,7 +196,7 @@ def _searched_counts(corpus: Corpus, searched: DataFrame) -> DataFrame:
     return counts.join(sizes, "doc_id").join(C.doc_frequencies(counts), "word")
 
 
-def _best_documents(searched: DataFrame, scores: DataFrame, k: int) -> DataFrame:
+def best_documents(searched: DataFrame, scores: DataFrame, k: int) -> DataFrame:
     """`(query_id, rank, doc_id, score)`: the k documents with the largest summed `weight` for each search."""
     hits = searched.join(scores, "word").groupBy("query_id", "doc_id").agg(F.sum("weight").alias("score"))
     ranked = top_k(hits, ["query_id"], [highest("score"), F.asc("doc_id")], k)
@@ -205,18 +205,18 @@ def _best_documents(searched: DataFrame, scores: DataFrame, k: int) -> DataFrame
 
 def search_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """`(query_id, rank, doc_id, score)`: the k best documents per search, by the sum of their scores for its terms."""
-    corpus, searched = read_chunk_corpus(spark, tables_dir), _searched_words(spark, tables_dir)
+    corpus, searched = read_chunk_corpus(spark, tables_dir), searched_words(spark, tables_dir)
     weight = weights.tfidf(num_docs=C.num_docs_column(corpus.num_docs()))
-    return _best_documents(searched, _searched_counts(corpus, searched).select("word", "doc_id", weight.alias("weight")), k)
+    return best_documents(searched, _searched_counts(corpus, searched).select("word", "doc_id", weight.alias("weight")), k)
 
 
 def bm25_search_ranking(spark: SparkSession, tables_dir: str, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """`(query_id, rank, doc_id, score)`: the k best documents per search by BM25, so length and repetition gain no undue rank."""
-    corpus, searched = read_chunk_corpus(spark, tables_dir), _searched_words(spark, tables_dir)
+    corpus, searched = read_chunk_corpus(spark, tables_dir), searched_words(spark, tables_dir)
     num_docs = C.num_docs_column(corpus.num_docs())
     average_size = corpus.rows.agg(F.sum(token_count("text")).cast("double").alias("n")).scalar() / num_docs
     weight = weights.bm25(num_docs, average_size, k1, b)
-    return _best_documents(searched, _searched_counts(corpus, searched).select("word", "doc_id", weight.alias("weight")), k)
+    return best_documents(searched, _searched_counts(corpus, searched).select("word", "doc_id", weight.alias("weight")), k)
 
 
 def sublinear_tf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins by the
 # sizes it measures (broadcasting small sides, splitting skewed partitions)
@@ -61,9 +61,37 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/termweights/{job}"
 
 
+_scratch: list[str] = []
+
+
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run's intermediates."""
-    return f"{shared_dir(spark)}/termweights-scratch/{job}-{uuid.uuid4().hex}"
+    _scratch.append(f"{shared_dir(spark)}/termweights-scratch/{job}-{uuid.uuid4().hex}")
+    return _scratch[-1]
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table to a scratch folder and read it back.
+
+    Later plans start from the files: nothing above is computed twice, and a
+    lost executor costs no finished work.
+    """
+    folder = scratch_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the scratch folders that this process has made so far, and say how many there were.
+
+    Call it once the results that were built on them have been written or
+    collected; results not yet read can no longer be.
+    """
+    removed = 0
+    while _scratch:
+        files, folder = _file_system(spark, _scratch.pop())
+        removed += files.delete(folder, True)
+    return removed
 
 
 def _file_system(spark: SparkSession, path: str):

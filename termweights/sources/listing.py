@@ -43,8 +43,12 @@ def document_ids(entries: DataFrame) -> DataFrame:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """One row per line_id: redelivered lines are identical copies."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per line_id: redelivered lines are identical copies.
+
+    Comparing whole rows lets Spark see that plans over the same lines are
+    equal, so they share one shuffle of the tokens.
+    """
+    return lines.distinct()
 
 
 def document_lines(entries: DataFrame, lines: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import gzip
 import os
 
+from termweights import session
 from termweights.operators import scoring as S
-from termweights.sources.directory import read_corpus_directory
+from termweights.sources.directory import file_names, read_corpus_directory
 from termweights.corpus import corpus_from_rows
 
 
@@ -57,3 +58,20 @@ def test_files_and_tables_score_alike(spark, tmp_out):
     table = corpus_from_rows(spark.createDataFrame(list(docs.items()), "doc_id string, text string"))
     from_table = sorted((r.doc_id, r.word, r.tfidf) for r in S.tfidf(table).collect())
     assert from_files == from_table
+
+
+def test_names_of_a_folder_with_a_comma(spark, tmp_out):
+    for folder in ("a,b", "a-b"):
+        os.makedirs(os.path.join(tmp_out, folder))
+        with open(os.path.join(tmp_out, folder, folder[1:]), "w"):
+            pass
+    assert [row.doc_id for row in file_names(spark, os.path.join(tmp_out, "a,b")).collect()] == [",b"]
+
+
+def test_scratch_folders_go_when_asked(spark):
+    session.remove_scratch(spark)
+    kept = session.stored(spark.range(3), "numbers")
+    folder = kept.inputFiles()[0].rsplit("/", 1)[0]
+    assert kept.count() == 3 and session.path_exists(spark, folder)
+    assert session.remove_scratch(spark) == 1 and not session.path_exists(spark, folder)
+    assert session.remove_scratch(spark) == 0

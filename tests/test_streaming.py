@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from termweights.streaming import change_stream, line_stream
+from termweights.plans import directory_jobs_sql, stored_jobs_sql
+from termweights.streaming import change_stream, frequency_stream, line_stream
+from tests.compare import assert_same_rows
 
 LINE = "line_id long, file_name string, byte_offset long, line string, read_at string"
 FIRST_LINES = [
@@ -28,6 +30,10 @@ EXPECTED = {
     "first_seen_terms": {
         ("x", "2026-01-04 23:00:00", "a.txt"), ("y", "2026-01-05 10:00:00", "a.txt"), ("z", "2026-01-12 00:00:00", "b.txt"),
     },
+    # The late line moves x from the 5th to the 4th.
+    "score_drift_by_day": {
+        ("2026-01-04", "x", 1, 1), ("2026-01-05", "y", 1, 1), ("2026-01-12", "y", 1, 2), ("2026-01-12", "z", 1, 1),
+    },
 }
 
 
@@ -65,3 +71,32 @@ def test_change_stream_keeps_the_newest_change_of_each_document(spark, tmp_out):
     add_rows(spark, tmp_out, "doc_changes", later, schema)
     scores = change_stream.streaming_incremental_scores(spark, tmp_out, tmp_out + "/out")
     assert sorted((r.doc_id, r.word, r.word_count) for r in scores.collect()) == [(2, "c", 2), (3, "a", 1), (4, "d", 1)]
+
+
+def test_signed_changes_equal_a_recount_after_every_batch(spark, tmp_out, monkeypatch):
+    add_rows(spark, tmp_out, "doc_chunks", [(1, 1, "a b a"), (2, 2, "a"), (3, 2, "c"), (4, 4, None), (5, None, "z")], "chunk_id long, doc_id long, text string")
+    monkeypatch.setattr(frequency_stream.apply_changes, "__defaults__", (2,))
+    batches = [
+        [(1, 2, "UPSERT", "c d", "2026-01-03"), (2, 1, "delete", None, "2026-01-03")],
+        [(1, 2, "UPSERT", "c d", "2026-01-03"), (3, 2, "upsert", "late", "2026-01-02"), (4, 9, "upsert", "", "2026-01-03")],
+        [(5, 1, "upsert", "b b", "2026-01-04"), (6, 1, "upsert", "e", "2026-01-04"), (7, 9, " Delete ", None, "2026-01-05")],
+        [(8, 9, "upsert", "before its deletion", "2026-01-04"), (9, 4, "upsert", "a c", "2026-01-09")],
+    ]
+    for events in batches:
+        add_rows(spark, tmp_out, "doc_changes", [(*event, event[-1]) for event in events], "change_id long, doc_id long, op string, text string, changed_at string, received_at string")
+        for _ in range(2):
+            found = frequency_stream.maintained_doc_frequencies(spark, tmp_out, tmp_out + "/out")
+            assert_same_rows(found, tmp_out, stored_jobs_sql.MAINTAINED_DOC_FREQUENCIES_SQL.replace("doc_changes", f"read_parquet('{tmp_out}/doc_changes.parquet/*.parquet')").replace("doc_chunks", f"read_parquet('{tmp_out}/doc_chunks.parquet/*.parquet')"))
+    # A batch that is replayed leaves everything as it was.
+    before = sorted(found.collect())
+    last = spark.createDataFrame([(8, 9, "upsert", "before its deletion", "2026-01-04"), (9, 4, "upsert", "a c", "2026-01-09")], "change_id long, doc_id long, op string, text string, changed_at string")
+    frequency_stream.apply_changes(last.withColumn("changed_at", last.changed_at.cast("timestamp")), tmp_out + "/out/store", len(batches))
+    assert sorted(frequency_stream.current_frequencies(spark, tmp_out + "/out/store").collect()) == before
+
+
+def test_maintained_frequencies_match_reference_sql(spark, sf001, tmp_out):
+    assert_same_rows(frequency_stream.maintained_doc_frequencies(spark, sf001, tmp_out), sf001, stored_jobs_sql.MAINTAINED_DOC_FREQUENCIES_SQL)
+
+
+def test_drift_matches_reference_sql(spark, sf001, tmp_out):
+    assert_same_rows(line_stream.score_drift_by_day(spark, sf001, tmp_out), sf001, directory_jobs_sql.SCORE_DRIFT_BY_DAY_SQL)
