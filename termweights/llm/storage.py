@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from termweights import session
+from termweights.session import stored as stored
 
 BATCH_BYTES = 4 << 20
 
@@ -12,14 +12,3 @@ BATCH_BYTES = 4 << 20
 def bound_batches(spark: SparkSession) -> None:
     """Keep what one Arrow batch brings to a Python worker near BATCH_BYTES, however long the texts are."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write an intermediate table to the cluster's shared folder and read it back.
-
-    Later plans start from the files: nothing above is computed twice, and a
-    lost executor costs no finished work.
-    """
-    folder = session.scratch_dir(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
