@@ -277,8 +277,9 @@ def score_new_files(spark: SparkSession, tables_dir: str, output_root: str | Non
 
 
 def score_file_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """`(doc_id, word, word_count, doc_size, doc_freq, tfidf)` of every file directly in a folder of text files."""
-    return S.tfidf(read_corpus_directory(spark, folder))
+    """`(doc_id, word, word_count, doc_size, doc_freq, tfidf)` of every file directly in a folder of text files, each read once."""
+    corpus = read_corpus_directory(spark, folder)
+    return S.score_counts(session.stored(C.corpus_term_counts(corpus), "term-counts"), corpus.num_docs())
 
 
 def scoring_run_report(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:

@@ -111,6 +111,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(hpath)) if files.exists(hpath) else []
 
 
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files of zero bytes directly in a folder."""
+    files, hpath = _file_system(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(hpath) if not status.getLen() and status.isFile()]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder, making the folder above the target."""
     files, hsource = _file_system(spark, source)
