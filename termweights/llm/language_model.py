@@ -79,7 +79,7 @@ class Model:
     own_bias: np.ndarray
 
     @classmethod
-    def start(cls, shares: np.ndarray, size: int, singles: int = 128, endings: int = 0) -> Model:
+    def start(cls, shares: np.ndarray, size: int, singles: int = 96, endings: int = 0) -> Model:
         rng, edges = np.random.default_rng(3), class_edges(shares, singles, endings)
         small = (lambda n: (rng.standard_normal((n, size)) * 0.05).astype(np.float32))
         bias = np.log(np.add.reduceat(shares, edges[:-1])).astype(np.float32)
@@ -102,9 +102,11 @@ class Model:
         total, new = np.empty(len(pairs), np.float32), np.empty(len(pairs), np.float32)
         for at in range(0, len(pairs), ROWS_AT_ONCE):
             part = pairs[at : at + ROWS_AT_ONCE]
-            scores = self.predictions(part // n, part % n) @ self.target.T + self.bias
+            scores = self.predictions(part // n, part % n) @ self.target.T
+            scores += self.bias
             top = scores.max(1)
-            scores = np.exp(scores - top[:, None])
+            scores -= top[:, None]
+            np.exp(scores, out=scores)
             summed = scores.sum(1)
             total[at : at + ROWS_AT_ONCE] = top + np.log(summed)
             new[at : at + ROWS_AT_ONCE] = np.log(np.maximum(scores[:, scores.shape[1] - len(unseen) :] @ unseen.astype(np.float32) / summed, 1e-30))
@@ -133,7 +135,7 @@ def _climb(value: np.ndarray, square: np.ndarray, rows: np.ndarray, slopes: np.n
 
 
 def train(
-    model: Model, sequences: Iterator[np.ndarray], shares: np.ndarray, noise: int = 48, always: int = 128, drawn: int = 64, within: int = 5, batch: int = 4096, rate: float = 0.1
+    model: Model, sequences: Iterator[np.ndarray], shares: np.ndarray, noise: int = 48, always: int = 96, drawn: int = 32, within: int = 3, batch: int = 16_384, rate: float = 0.1
 ) -> tuple[Model, np.ndarray]:
     """One pass of noise-contrastive estimation over rows of (before, last, token); also returns how often each token was seen.
 
@@ -165,9 +167,14 @@ def train(
             places = np.searchsorted(ends, (np.arange(drawn) + rng.random()) / max(drawn, 1))
             false = np.concatenate([common, others[np.minimum(places, len(others) - 1)]])
             own = (guess * target[group]).sum(1) + bias[group] - expected[group]
-            other = guess @ target[false].T + (bias[false] - expected[false])
+            down = guess @ target[false].T
+            down += bias[false] - expected[false]
             up = 1 / (1 + np.exp(np.clip(own, -30, 30)))
-            down = -weight / (1 + np.exp(-np.clip(other, -30, 30)))
+            # In place, as this array is the largest; beyond the range of exp the slope is 0.
+            with np.errstate(over="ignore"):
+                np.exp(np.negative(down, out=down), out=down)
+            down += 1
+            np.divide(-weight, down, out=down)
             pull = up[:, None] * target[group] + down @ target[false]
             told = np.concatenate([group, false]), np.concatenate([up[:, None] * guess, down.T @ guess]), np.concatenate([up, down.sum(0)])
 
@@ -258,7 +265,7 @@ def score_documents(docs: DataFrame, held_out: Column, modelled: int | None = No
     Adds `held_out`, `n_tokens`, `n_known` (tokens seen in training),
     `train_tokens`, `base_score` (add-one unigram) and `score` (the model).
     Both take all unseen words as one event. `modelled` words have vectors of
-    `size` numbers, by default 16 times the square root of the training tokens;
+    `size` numbers, by default 4 times the square root of the training tokens;
     the counts of these, or of up to `remembered` words if that is more, go to
     every worker, and rarer words meet their counts in a join. Null and empty
     texts are one END; a null `held_out` counts as false; repeated rows are
@@ -271,7 +278,7 @@ def score_documents(docs: DataFrame, held_out: Column, modelled: int | None = No
     counts = stored(learned.mapInPandas(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n_all, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     if modelled is None:
-        modelled = max(1024, int(16 * n_all**0.5))
+        modelled = max(1024, int(4 * n_all**0.5))
         remembered = max(remembered, 2 * modelled)
     least = _threshold(counts, remembered)
     frequent = counts.where((F.col("n") >= least) | (F.col("word") == F.lit(END))).orderBy(F.desc("n"), "word").toPandas()
