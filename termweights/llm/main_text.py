@@ -3,16 +3,20 @@
 The standard library's parser streams a page's events into blocks, the lines
 that a reader sees. Each block's ratio of text to tags is smoothed with a
 Gaussian over its neighbours, and a threshold between the two clusters of
-ratios marks the dense blocks. The part of the page that holds them all is the
-content; its blocks are returned whole, short paragraphs too, after the headline
-that stands before it.
+ratios marks the dense blocks. The articles of the page are the content if they
+hold most of the dense text, else the innermost part outside them that holds it.
+Its blocks are returned whole, short paragraphs too, after the headline that
+stands before it.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, replace
+from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,7 +34,7 @@ SCOPES = frozenset("button caption html object table td template th".split())
 #: Elements without content, which have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold an article's text.
-ASIDE = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+ASIDE = frozenset("aside button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
 #: Elements that may hold an article.
 HOLDERS = frozenset("article body div main section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -47,14 +51,28 @@ _names = re.compile("[A-Za-z][a-z]*|[A-Z]+").findall
 
 @dataclass
 class Block:
-    """One line of text, the tags since the line before, the open elements that may hold an article, the heading it is part of, its characters in links, and the marked elements around it."""
+    """One line of text, the tags since the line before, the heading it is part of, and its characters in links."""
 
     text: str
     tags: int
-    holders: tuple[int, ...]
     heading: str | None
     linked: int
-    marked: tuple[int, ...]
+
+
+class Open(NamedTuple):
+    """An open element, with what it and the elements around it say about the text inside."""
+
+    tag: str
+    number: int
+    left_out: bool
+    in_article: bool
+    in_link: bool
+    heading: str | None
+    #: Where the innermost open p stands that a block would end; -1 if there is none.
+    paragraph: int
+
+
+OUTSIDE = Open("", 0, False, False, False, None, -1)
 
 
 class PageReader(HTMLParser):
@@ -63,19 +81,22 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.articles: set[int] = set()
-        self.mains: set[int] = set()
+        self.holders: list[int] = []
+        self.articles: list[int] = []
+        self.mains: list[int] = []
         #: Elements with marks, and whether these are of BELOW.
         self.marks: dict[int, bool] = {}
-        self.links: set[int] = set()
+        #: The first block inside an element, and the first after it, by the element's number.
+        self.starts: list[int] = [0]
+        self.ends: dict[int, int] = {}
         self.pieces: list[str] = []
-        self.tags = self.seen = self.linked = 0
-        #: Open elements: name, number, and whether they or an element around them are left out.
-        self.open: list[tuple[str, int, bool]] = []
+        self.tags = self.linked = 0
+        self.open: list[Open] = []
+        self.names: Counter[str] = Counter()
 
-    def _marks(self, tag: str, attributes: list[tuple[str, str | None]]) -> set[str]:
-        """The marks in an element's class, id and role."""
-        in_article = any(name in ("article", "main") for name, _, _ in self.open)
+    def _marks(self, tag: str, attributes: list[tuple[str, str | None]], around: Open) -> set[str]:
+        """The marks in an element's class, id and role; a form is marked by being one."""
+        in_article = around.in_article
         # Blogs describe a whole article in its class, as in "post comments-open".
         if tag in ("html", "body", "main") or tag == "article" and not in_article:
             return set()
@@ -86,50 +107,52 @@ class PageReader(HTMLParser):
         named = [{word.lower() for word in _names(name)} for value in values.values() for name in value.split()]
         words = set().union(*(name for name in named if TRAITS.isdisjoint(name)))
         # The page's own header stands right below its body; deeper ones may be an article's.
-        return words & (MARKS | {"header"} if self.open and self.open[-1][0] == "body" else MARKS)
+        return words & (MARKS | {"header"} if around.tag == "body" else MARKS) | ({tag} & {"form"})
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            holders = tuple(number for name, number, _ in self.open if name in HOLDERS)
-            heading = next((name for name, _, _ in reversed(self.open) if name in HEADINGS), None)
-            self.blocks.append(Block(text, self.tags, holders, heading, self.linked, tuple(number for _, number, _ in self.open if number in self.marks)))
+            self.blocks.append(Block(text, self.tags, self.open[-1].heading if self.open else None, self.linked))
             self.tags = 0
         self.pieces, self.linked = [], 0
 
-    def end_paragraph(self) -> None:
-        """Close an open p and what is open inside it, as the start of any block does."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == "p":
-                del self.open[i:]
-            elif self.open[i][0] not in SCOPES:
-                continue
-            break
+    def end_elements(self, first: int) -> None:
+        """Close the open elements from a place on."""
+        for element in self.open[first:]:
+            self.ends[element.number] = len(self.blocks)
+            self.names[element.tag] -= 1
+        del self.open[first:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_block()
-            self.end_paragraph()
+            if self.open and self.open[-1].paragraph >= 0:
+                # The start of any block ends an open p and what is open inside it.
+                self.end_elements(self.open[-1].paragraph)
         elif tag == "br":
             self.pieces.append(" ")
         if tag in VOID:
             return
         if tag == "body":
             # Its start ends a head that has no end tag.
-            self.open = [element for element in self.open if element[0] == "html"]
-        self.seen += 1
-        in_article = any(name == "article" for name, _, _ in self.open)
-        left_out = bool(self.open and self.open[-1][2]) or tag in ASIDE or tag == "header" and not in_article
-        if marks := self._marks(tag, attrs):
-            self.marks[self.seen] = not marks.isdisjoint(BELOW)
+            self.end_elements(1 if self.open and self.open[0].tag == "html" else 0)
+        around, number = self.open[-1] if self.open else OUTSIDE, len(self.starts)
+        self.starts.append(len(self.blocks))
+        left_out = around.left_out or tag in ASIDE or tag == "header" and not around.in_article or any(name == "hidden" for name, _ in attrs)
+        if marks := self._marks(tag, attrs, around):
+            self.marks[number] = not marks.isdisjoint(BELOW)
+        if tag in HOLDERS:
+            self.holders.append(number)
         if tag in ("article", "main") and not left_out:
-            self.articles.add(self.seen)
-            if tag == "main" or not in_article:
-                self.mains.add(self.seen)
-        if tag == "a" and any(name == "href" for name, _ in attrs):
-            self.links.add(self.seen)
-        self.open.append((tag, self.seen, left_out))
+            self.articles.append(number)
+            if tag == "main" or not around.in_article:
+                self.mains.append(number)
+        link = around.in_link or tag == "a" and any(name == "href" for name, _ in attrs)
+        paragraph = len(self.open) if tag == "p" else -1 if tag in SCOPES else around.paragraph
+        in_article = around.in_article or tag in ("article", "main")
+        self.open.append(Open(tag, number, left_out, in_article, link, tag if tag in HEADINGS else around.heading, paragraph))
+        self.names[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Only void elements close themselves; a slash in other tags means nothing.
@@ -139,20 +162,40 @@ class PageReader(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
+        for i in range(len(self.open) - 1, -1, -1) if self.names[tag] else ():
+            if self.open[i].tag == tag:
+                self.end_elements(i)
                 break
             # A stray end tag doesn't close the elements around its own block.
-            if self.open[i][0] in BLOCKS and tag not in BLOCKS:
+            if self.open[i].tag in BLOCKS and tag not in BLOCKS:
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and self.open[-1].left_out):
             self.pieces.append(data)
-            if any(number in self.links for _, number, _ in self.open):
+            if self.open and self.open[-1].in_link:
                 self.linked += len(data.strip())
 
+    def read(self, html: str) -> PageReader:
+        self.feed(html)
+        self.close()
+        self.end_block()
+        self.end_elements(0)
+        return self
+
+    def reach(self, number: int) -> tuple[int, int]:
+        """The blocks inside an element, as the first one and the first after them."""
+        return self.starts[number], self.ends[number]
+
+
+def _inside(reaches: list[tuple[int, int]], n: int) -> np.ndarray:
+    """Which of n blocks any of the reaches holds."""
+    turns = np.zeros(n + 1, int)
+    for first, end in reaches:
+        turns[first] += 1
+        turns[end] -= 1
+    return np.cumsum(turns[:n]) > 0
+
 
 def dense_blocks(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
     """Which of a page's text-to-tag ratios belong to the upper of two clusters after smoothing."""
@@ -172,81 +215,78 @@ def dense_blocks(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
     return logs >= threshold
 
 
-def unmarked_blocks(reader: PageReader) -> list[Block]:
-    """The page's blocks without those of marked elements, unless these hold the page's article or most of its text.
+def _standing(reader: PageReader, marks: list[int], sizes: np.ndarray, most: float) -> list[tuple[int, int]]:
+    """The reaches of the outermost marked elements that hold at most `most` of the text; larger ones are looked into instead."""
+    before, found = [0, *accumulate(sizes.tolist())], []
+    for mark in marks:
+        first, end = reader.reach(mark)
+        if first < end and not (found and first < found[-1][1]) and before[end] - before[first] <= most:
+            found.append((first, end))
+    return found
+
+
+def unmarked(reader: PageReader) -> np.ndarray:
+    """Which blocks are outside marked elements, other than those that hold the page's article or most of its text.
 
     What stands below an article may be longer than it, so such elements need nearly all of the text.
     """
     blocks = reader.blocks
-    if not reader.marks or not blocks:
-        return blocks
     # Long replies would make the article's own text look thin, so all text outside links counts.
-    sizes = [max(len(block.text) - block.linked, 0) for block in blocks]
-    standing = dict(reader.marks)
+    sizes = np.array([max(len(block.text) - block.linked, 0) for block in blocks])
+    marks = reader.marks
     # Several articles may be teasers or comments; a lone one, or the main element, is the page's.
-    mains = {holder for block in blocks for holder in block.holders if holder in reader.mains}
+    mains = [number for number in reader.mains if reader.starts[number] < reader.ends[number]]
     if len(mains) == 1:
-        for block in blocks:
-            if not mains.isdisjoint(block.holders):
-                for mark in block.marked:
-                    if mark < min(mains):
-                        standing.pop(mark, None)
-    while True:
-        held: dict[int, int] = {}
-        for block, size in zip(blocks, sizes):
-            marks = [mark for mark in block.marked if mark in standing]
-            first = next((mark for mark in marks if standing[mark]), marks[0] if marks else 0)
-            held[first] = held.get(first, 0) + size
-        every = sum(held.values())
-        above = sum(size for mark, size in held.items() if not standing.get(mark))
-        spared = [mark for mark, size in held.items() if mark and size > (0.9 * every if standing[mark] else 0.5 * above)]
-        if not spared:
-            break
-        for mark in spared:
-            del standing[mark]
-    kept, tags = [], 0
-    for block in blocks:
-        tags += block.tags
-        if standing.keys().isdisjoint(block.marked):
-            kept.append(replace(block, tags=tags))
-            tags = 0
-    return kept
-
-
-def dense_part(blocks: list[Block], dense: np.ndarray) -> list[Block]:
-    """The blocks of the innermost element that holds all dense ones, after the headings that belong to it."""
-    found = [block for block, own in zip(blocks, dense) if own]
+        first, end = reader.reach(mains[0])
+        marks = {k: below for k, below in marks.items() if k > mains[0] or reader.starts[k] > first or reader.ends[k] < end}
+    below = _inside(_standing(reader, [k for k, own in marks.items() if own], sizes, 0.9 * sizes.sum()), len(blocks))
+    sizes[below] = 0
+    return ~(below | _inside(_standing(reader, [k for k, own in marks.items() if not own], sizes, 0.5 * sizes.sum()), len(blocks)))
+
+
+def dense_part(reader: PageReader, chosen: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The chosen blocks of the innermost element that holds all dense ones, after the headings that belong to it."""
+    blocks = reader.blocks
     # A menu beside the text is dense only by its neighbours.
-    found = [block for block in found if 2 * block.linked < len(block.text)] or found
-    around = set.intersection(*(set(block.holders) for block in found))
+    found = [i for i in np.flatnonzero(dense) if 2 * blocks[i].linked < len(blocks[i].text)] or np.flatnonzero(dense)
+    around = [number for number in reader.holders if reader.starts[number] <= found[0] and found[-1] < reader.ends[number]]
     if not around:
-        return blocks
-    # Elements are numbered as they open, so the innermost has the highest number.
-    inside = [max(around) in block.holders for block in blocks]
-    part = [block for block, own in zip(blocks, inside) if own]
-    if any(block.heading == "h1" for block in part):
+        return chosen
+    # Elements are numbered as they open, so the innermost comes last.
+    first, end = reader.reach(around[-1])
+    part = chosen & _inside([(first, end)], len(blocks))
+    if any(blocks[i].heading == "h1" for i in np.flatnonzero(part)):
         return part
-    before = [block for block in blocks[: inside.index(True)] if block.heading]
-    beside = [block for block in before if around.issuperset(block.holders)]
-    return (beside or [block for block in before if block.heading == "h1"][-1:]) + part
+    before = [i for i in np.flatnonzero(chosen[:first]) if blocks[i].heading]
+    # Headings beside the part lie in none of the smaller elements before it.
+    apart = _inside([reader.reach(number) for number in reader.holders if reader.ends[number] <= first], len(blocks)) if before else chosen
+    part[[i for i in before if not apart[i]] or [i for i in before if blocks[i].heading == "h1"][-1:]] = True
+    return part
 
 
 def main_text(html: str | None) -> str:
     """The blocks of a page's content, in order, one a line; empty if it has none."""
-    if not html:
-        return ""
-    reader = PageReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
-    blocks = unmarked_blocks(reader)
+    reader = PageReader().read(html or "")
+    blocks = reader.blocks
     if not blocks:
         return ""
-    dense = dense_blocks(np.array([len(block.text) / max(block.tags, 1) for block in blocks]))
-    # The content is what the page calls its article, if dense text stands there.
-    content = {holder for block, own in zip(blocks, dense) if own for holder in block.holders if holder in reader.articles}
-    part = [block for block in blocks if not content.isdisjoint(block.holders)] if content else dense_part(blocks, dense)
-    return "\n".join(block.text for block in part)
+    chosen = unmarked(reader)
+    if not chosen.any():
+        return ""
+    # Tags of the blocks left out count for the next one.
+    tags = np.diff(np.cumsum([block.tags for block in blocks])[chosen], prepend=0)
+    sizes = np.array([len(block.text) for block in blocks])
+    dense = np.zeros(len(blocks), bool)
+    dense[chosen] = dense_blocks(sizes[chosen] / np.maximum(tags, 1))
+    # Articles are the content if most of the dense text stands in them; else they are teasers beside it.
+    reaches = [reader.reach(number) for number in reader.articles]
+    inside = _inside(reaches, len(blocks))
+    if 2 * sizes[dense & inside].sum() >= sizes[dense].sum():
+        found = np.concatenate([[0], np.cumsum(dense)])
+        part = chosen & _inside([(first, end) for first, end in reaches if found[end] > found[first]], len(blocks))
+    else:
+        part = dense_part(reader, chosen & ~inside, dense & ~inside)
+    return "\n".join(blocks[i].text for i in np.flatnonzero(part))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
