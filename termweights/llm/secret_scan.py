@@ -10,7 +10,7 @@ searched for in every document.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -126,6 +126,14 @@ def candidates(postings: DataFrame, queries: dict[str, Query]) -> DataFrame:
 SPANS = "array<struct<start: int, place: int, kind: string, end: int>>"
 
 
+AT_ONCE = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(rule: Rule, place: int) -> Column:
     """The leftmost non-overlapping matches of a rule in `text`, as SPANS in code points.
 
@@ -137,15 +145,25 @@ def spans(rule: Rule, place: int) -> Column:
     pieces = F.regexp_extract_all(text, F.lit(f"(?s)(?:.*?(?:{rule.pattern})|.+)"), F.lit(0))
     values = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else found
     rows = F.arrays_zip(F.slice(pieces, F.lit(1), F.size(found)).alias("piece"), found.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    none = F.array().cast(SPANS)
 
     def add(done: Column, row: Column) -> Column:
         end = done["at"] + F.char_length(row["piece"])
         one = F.struct((end - F.char_length(row["match"])).alias("start"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        kept = F.when(F.char_length(row["value"]) >= rule.least, F.array(one)).otherwise(F.array().cast(SPANS))
+        kept = F.when(F.char_length(row["value"]) >= rule.least, F.array(one)).otherwise(none)
         return F.struct(end.alias("at"), F.concat(done["spans"], kept).alias("spans"))
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(rows, start, add, lambda done: done["spans"])).otherwise(F.array().cast(SPANS))
+    def add_some(rows: Column, done: Column, k: Column) -> Column:
+        # Adding to an array copies it, so matches are gathered a few at a time.
+        some = F.aggregate(F.slice(rows, k * AT_ONCE + 1, AT_ONCE), F.struct(done["at"].alias("at"), none.alias("spans")), add)
+        return _once(some, lambda x: F.struct(x["at"].alias("at"), F.concat(done["spans"], F.array(x["spans"])).alias("spans")))
+
+    def gather(rows: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("spans"))
+        turns = F.sequence(F.lit(0), F.floor((F.size(rows) - 1) / AT_ONCE).cast("int"))
+        return F.aggregate(turns, start, lambda done, k: add_some(rows, done, k), lambda done: F.flatten(done["spans"]))
+
+    return F.when(text.rlike(rule.pattern), _once(rows, gather)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + ISSUER_RULES) -> DataFrame:
