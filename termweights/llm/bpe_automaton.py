@@ -106,22 +106,16 @@ def _copy(arcs: np.ndarray, columns: np.ndarray, a: int, ab: int) -> None:
 
 
 class _Remembered(dict):
-    """Calls `make` for a missing key and keeps up to `most` results, from a key's second time on; long keys aren't kept."""
+    """Calls `make` for a missing key and keeps the first `most` results, which hold the frequent keys; long keys aren't kept."""
 
     def __init__(self, make: Callable, most: int) -> None:
         super().__init__()
         self.make, self.most = make, most
-        #: Marks keys met once, by their hashes, so that keys that never return take no room.
-        self.met = bytearray(1 << 20)
 
     def __missing__(self, key):
         value = self.make(key)
         if len(self) < self.most and len(key) <= 64:
-            place = hash(key) & 0xFFFFF
-            if self.met[place]:
-                self[key] = value
-            else:
-                self.met[place] = 1
+            self[key] = value
         return value
 
 
@@ -132,7 +126,7 @@ class _Joined(Exception):
 class Encoder:
     """Encodes and decodes texts, remembering up to `most` words and as many space-separated parts of texts."""
 
-    def __init__(self, automaton: Automaton, most: int = 150_000) -> None:
+    def __init__(self, automaton: Automaton, most: int = 500_000) -> None:
         self.labels, self.special = automaton.labels, automaton.special
         self.ids = {label: i for i, label in enumerate(automaton.labels) if label and i not in automaton.special.values()}
         #: The lengths of the labels longer than four bytes by their first four.
@@ -216,15 +210,16 @@ class Encoder:
         return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, remembered: int = 500_000) -> DataFrame:
     """Every row of `docs` with `ids` (little-endian unsigned 32-bit integers) and `n_tokens` of its whole text.
 
     A null text is encoded as an empty one, which has no tokens. Same-named
     columns are replaced. The file is read where the job is started; workers
-    get the compiled automaton, whose size the vocabulary bounds.
+    get the compiled automaton, whose size the vocabulary bounds, and each
+    remembers the ids of up to `remembered` words, about 200 bytes apiece.
     """
     bound_batches(docs.sparkSession)
-    encoder = _shared_encoder(docs, tokenizer_file)
+    encoder = _shared_encoder(docs, tokenizer_file, remembered)
     encode = F.pandas_udf(lambda texts: texts.map(lambda text: encoder().encode(text or ""), na_action=None), "binary")
     return docs.withColumn("ids", encode("text")).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
@@ -239,15 +234,15 @@ def decode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 _encoders: dict[str, Encoder] = {}
 
 
-def _shared_encoder(docs: DataFrame, tokenizer_file: str) -> Callable[[], Encoder]:
+def _shared_encoder(docs: DataFrame, tokenizer_file: str, remembered: int = 500_000) -> Callable[[], Encoder]:
     """Opens the broadcast automaton once in each Python worker."""
     automaton = Automaton.compile(tokenizer_file)
-    name = hashlib.sha256(automaton.arcs.tobytes() + json.dumps(automaton.special).encode()).hexdigest()
+    name = hashlib.sha256(automaton.arcs.tobytes() + json.dumps([automaton.special, remembered]).encode()).hexdigest()
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     def opened() -> Encoder:
         if name not in _encoders:
-            _encoders[name] = Encoder(shared.value)
+            _encoders[name] = Encoder(shared.value, remembered)
         return _encoders[name]
 
     return opened
