@@ -41,7 +41,9 @@ def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with the ids of their tokens."""
-    return bpe_automaton.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Workers still hold memory from the stages before, so they remember fewer words.
+    return bpe_automaton.encode_documents(docs, tokenizer_file, remembered=150_000)
 
 
 STAGES = [
