@@ -207,7 +207,11 @@ class Encoder:
         return b"".join(np.array(self.special[part], "<u4").tobytes() if i % 2 else self._encode_plain(part) for i, part in enumerate(parts))
 
     def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        return _spelled(self.labels, ids)
+
+
+def _spelled(labels: list[bytes], ids: bytes) -> str:
+    return b"".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, remembered: int = 500_000) -> DataFrame:
@@ -221,20 +225,22 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, remembered: int = 500
     bound_batches(docs.sparkSession)
     encoder = _shared_encoder(docs, tokenizer_file, remembered)
     encode = F.pandas_udf(lambda texts: texts.map(lambda text: encoder().encode(text or ""), na_action=None), "binary")
+    # Spark copies a deterministic function into every later one that takes its result, and so would encode again to decode.
+    encode = encode.asNondeterministic()
     return docs.withColumn("ids", encode("text")).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 def decode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Every row of `docs` with `text` written anew from the labels of `ids`; null ids give an empty text."""
     bound_batches(docs.sparkSession)
-    encoder = _shared_encoder(docs, tokenizer_file)
-    return docs.withColumn("text", F.pandas_udf(lambda ids: ids.map(lambda x: encoder().decode(x or b""), na_action=None), "string")("ids"))
+    labels = docs.sparkSession.sparkContext.broadcast(Automaton.compile(tokenizer_file).labels)
+    return docs.withColumn("text", F.pandas_udf(lambda ids: ids.map(lambda x: _spelled(labels.value, x or b""), na_action=None), "string")("ids"))
 
 
 _encoders: dict[str, Encoder] = {}
 
 
-def _shared_encoder(docs: DataFrame, tokenizer_file: str, remembered: int = 500_000) -> Callable[[], Encoder]:
+def _shared_encoder(docs: DataFrame, tokenizer_file: str, remembered: int) -> Callable[[], Encoder]:
     """Opens the broadcast automaton once in each Python worker."""
     automaton = Automaton.compile(tokenizer_file)
     name = hashlib.sha256(automaton.arcs.tobytes() + json.dumps([automaton.special, remembered]).encode()).hexdigest()
