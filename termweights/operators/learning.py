@@ -3,9 +3,8 @@
 Documents become sparse feature vectors of their unit-length scores, the
 words hashed into a fixed number of slots (`num_features`), so the feature
 space, and with it every model's size, stays fixed however large the
-vocabulary grows. Hashing and summing happen in DataFrame expressions; a
-small per-document helper only packs the sorted (slot, weight) pairs into
-MLlib's vector type.
+vocabulary grows. Hashing, summing and packing happen in DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -13,24 +12,37 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from termweights import session
 
 DEFAULT_FEATURES = 1 << 18
 
 
-def _pack(size: int):
-    def pack(entries):
-        entries = entries or []
-        return Vectors.sparse(size, [e[0] for e in entries], [e[1] for e in entries])
+def _vectors(entries: DataFrame, num_features: int) -> DataFrame:
+    """`(doc_id, features)` from `(doc_id, _e)`, the sorted (slot, weight) pairs of each document; null gives an all-zero vector.
+
+    Spark has no function that makes a sparse vector, but reads one from the
+    fields it is stored as. The rows therefore go through a scratch folder,
+    from which every pass of a learner then reads them.
+    """
+    def part(name: str, kind: str) -> Column:
+        return F.coalesce(F.col("_e")[name], F.array().cast(f"array<{kind}>")).alias({"_slot": "indices", "_w": "values"}[name])
 
-    return F.udf(pack, VectorUDT())
+    fields = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(num_features).alias("size"), part("_slot", "int"), part("_w", "double"))
+    rows = entries.select("doc_id", fields.alias("features"))
+    folder = session.scratch_dir(entries.sparkSession, "vectors")
+    rows.write.parquet(folder)
+    return entries.sparkSession.read.schema(StructType([rows.schema["doc_id"], StructField("features", VectorUDT())])).parquet(folder)
 
 
 def word_slot(num_features: int, word_col: str = "word") -> Column:
@@ -43,22 +55,16 @@ def hashed_weights(weights: DataFrame, num_features: int = DEFAULT_FEATURES, wei
     return weights.groupBy("doc_id", word_slot(num_features).alias("_slot")).agg(F.sum(weight_col).alias("_w"))
 
 
-def feature_vectors(weights: DataFrame, num_features: int = DEFAULT_FEATURES, weight_col: str = "weight") -> DataFrame:
-    """`(doc_id, features)`: each document's weights hashed into `num_features` slots.
+def _entries(hashed: DataFrame) -> DataFrame:
+    return hashed.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("_slot", "_w"))).alias("_e"))
 
-    A vector has at most `num_features` entries, however long its document.
-    """
-    slots = hashed_weights(weights, num_features, weight_col)
-    packed = slots.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("_slot", "_w"))).alias("_e"))
-    return packed.select("doc_id", _pack(num_features)(F.col("_e")).alias("features"))
 
+def feature_vectors(weights: DataFrame, doc_ids: DataFrame, num_features: int = DEFAULT_FEATURES, weight_col: str = "weight") -> DataFrame:
+    """`(doc_id, features)` of all `doc_ids`: their weights hashed into `num_features` slots, all zero without any.
 
-def with_empty_vectors(vectors: DataFrame, doc_ids: DataFrame, num_features: int = DEFAULT_FEATURES) -> DataFrame:
-    """Give documents without any weight an all-zero vector."""
-    missing = doc_ids.join(vectors, "doc_id", "left_anti").select(
-        "doc_id", _pack(num_features)(F.array().cast("array<struct<_slot:int,_w:double>>")).alias("features")
-    )
-    return vectors.unionByName(missing)
+    A vector has at most `num_features` entries, however long its document.
+    """
+    return _vectors(doc_ids.join(_entries(hashed_weights(weights, num_features, weight_col)), "doc_id", "left"), num_features)
 
 
 def kmeans_clusters(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 30) -> DataFrame:
@@ -87,6 +93,56 @@ def train_topic_classifier(vectors: DataFrame, labels: DataFrame, holdout: Colum
     return predict
 
 
+def topic_affinities(counts: DataFrame, labels: DataFrame, prior: float = 5.0) -> DataFrame:
+    """`(doc_id, topic, affinity)`: how much the words of a document are those of each topic, above 0 only.
+
+    Takes term counts `(doc_id, word, word_count)` and one label `(doc_id,
+    topic)` for some of the documents. A word speaks for a topic by the
+    logarithm of how much more often the topic's documents have it than all
+    documents, as if `prior` more documents of the topic had it as often as
+    all; a document's affinity is the mean over its tokens. Words are compared
+    without case and outer punctuation. A labelled document is left out of
+    what its own words are judged by, so it looks like one without a label.
+    """
+    plain = F.regexp_replace(F.lower("word"), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    words = counts.groupBy("doc_id", plain.alias("word")).agg(F.sum("word_count").alias("n"))
+    words = session.stored(words, "plain-words")
+    sizes = words.groupBy("doc_id").agg(F.sum("n").alias("size"))
+    num_docs = sizes.agg(F.count(F.lit(1)).alias("n")).scalar()
+    shares = words.groupBy("word").agg((F.count(F.lit(1)) / num_docs).alias("share"))
+    topics = F.broadcast(labels.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_docs")))
+    having = words.join(labels, "doc_id").groupBy("word", "topic").agg(F.count(F.lit(1)).alias("having")).join(topics, "topic")
+    per_word = having.groupBy("word").agg(F.collect_list(F.struct("topic", "having", "topic_docs")).alias("in_topics")).join(shares, "word")
+
+    own = labels.select("doc_id", F.col("topic").alias("own_topic"))
+    met = words.join(per_word, "word").join(own, "doc_id", "left").select("doc_id", "n", "share", "own_topic", F.inline("in_topics"))
+    itself = F.when(F.col("topic") == F.col("own_topic"), 1).otherwise(0)
+    rate = (F.col("having") - itself + prior * F.col("share")) / (F.col("topic_docs") - itself + prior)
+    gain = F.col("n") * F.greatest(F.log(rate / F.col("share")), F.lit(0.0))
+    summed = met.groupBy("doc_id", "topic").agg(F.sum(gain).alias("gain")).join(sizes, "doc_id")
+    return summed.select("doc_id", "topic", (F.col("gain") / F.col("size")).alias("affinity"))
+
+
+def train_yes_or_no(rows: DataFrame, labels: DataFrame, label_col: str):
+    """Fit a logistic regression from `rows (doc_id, values array<double>)` and `(doc_id, <label_col> boolean)`.
+
+    Both answers weigh the same, however rare one is. Returns a function from
+    such rows to `(doc_id, <label_col>)` predictions.
+    """
+    train = rows.join(labels, "doc_id").select(array_to_vector("values").alias("features"), F.col(label_col).cast("double").alias("label"))
+    share = train.agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):
+        raise ValueError("labels must hold both answers")
+    weight = F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share))
+    model = LogisticRegression(regParam=1e-3, weightCol="weight").fit(train.withColumn("weight", weight))
+
+    def predict(rows: DataFrame) -> DataFrame:
+        found = model.transform(rows.select("doc_id", array_to_vector("values").alias("features")))
+        return found.select("doc_id", (F.col("prediction") == 1).alias(label_col))
+
+    return predict
+
+
 def latent_dimensions(
     hashed: DataFrame, k: int, num_features: int, r_cond: float = 1e-9
 ) -> tuple[np.ndarray, pd.DataFrame]:
@@ -103,10 +159,8 @@ def latent_dimensions(
     Returns the singular values and a frame `(_slot, dimension, loading)` of
     the vectors' entries for every slot that a document uses.
     """
-    packed = hashed.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("_slot", "_w"))).alias("_e"))
-    # Cached as a one-column DataFrame, the rows are read inside the JVM on
-    # every Lanczos step; the packing helper runs once.
-    rows = MLUtils.convertVectorColumnsFromML(packed.select(_pack(num_features)(F.col("_e")).alias("features")))
+    rows = MLUtils.convertVectorColumnsFromML(_vectors(_entries(hashed), num_features).select("features"))
+    # Kept in memory for the many steps of the iteration; what an executor loses is read again from the scratch folder.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         svd = RowMatrix(rows, numCols=num_features).computeSVD(k, computeU=False, rCond=r_cond)

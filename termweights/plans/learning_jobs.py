@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termweights import session
+from termweights.operators import counts as C
 from termweights.operators import learning as L
 from termweights.operators import scoring as S
 from termweights.sources.tables import read_chunk_corpus, read_table
@@ -13,9 +15,7 @@ from termweights.sources.tables import read_chunk_corpus, read_table
 
 def _vectors(spark: SparkSession, tables_dir: str, num_features: int) -> tuple[DataFrame, DataFrame]:
     corpus = read_chunk_corpus(spark, tables_dir)
-    weights = S.l2_normalize(S.tfidf(corpus))
-    vectors = L.with_empty_vectors(L.feature_vectors(weights, num_features), corpus.doc_ids, num_features)
-    return vectors, corpus.doc_ids
+    return L.feature_vectors(S.l2_normalize(S.tfidf(corpus)), corpus.doc_ids, num_features), corpus.doc_ids
 
 
 def document_clusters(
@@ -23,7 +23,7 @@ def document_clusters(
 ) -> DataFrame:
     """`(doc_id, cluster)`: every document in one of k clusters of similar score vectors."""
     vectors, _ = _vectors(spark, tables_dir, num_features)
-    return L.kmeans_clusters(vectors.cache(), k)
+    return L.kmeans_clusters(vectors, k)
 
 
 def topic_classifier(
@@ -36,12 +36,38 @@ def topic_classifier(
     labels out of training so accuracy can be measured on them.
     """
     vectors, doc_ids = _vectors(spark, tables_dir, num_features)
-    vectors = vectors.cache()
     labels = read_table(spark, tables_dir, "doc_topics").select("doc_id", "topic").join(doc_ids, "doc_id", "left_semi")
     predict = L.train_topic_classifier(vectors, labels, holdout)
     return predict(vectors)
 
 
+def off_topic_documents(spark: SparkSession, tables_dir: str, holdout: Column | None = None) -> DataFrame:
+    """`(doc_id, on_topic)`: for every document, whether it has any of the known topics.
+
+    Learned from `topic_checks`, whose null answers count as none, and from
+    the topics that `doc_topics` gives: a document is judged by how much its
+    words are those of the nearest topics, and those of documents without a
+    topic. `holdout` (a predicate on doc_id) keeps labels of both tables out
+    of training.
+    """
+    corpus = read_chunk_corpus(spark, tables_dir)
+    given = read_table(spark, tables_dir, "doc_topics").where("topic is not null")
+    checks = read_table(spark, tables_dir, "topic_checks").where("on_topic is not null")
+    if holdout is not None:
+        given, checks = given.where(~holdout), checks.where(~holdout)
+    given = given.groupBy("doc_id").agg(F.max_by("topic", F.struct("labeled_at", "topic")).alias("topic"))
+    checks = checks.groupBy("doc_id").agg(F.max_by("on_topic", F.struct("checked_at", "on_topic")).alias("on_topic"))
+    without = checks.where(~F.col("on_topic")).select("doc_id", F.lit("").alias("topic"))
+    labels = given.join(without, "doc_id", "left_anti").unionByName(without).join(corpus.doc_ids, "doc_id", "left_semi")
+
+    affinities = L.topic_affinities(C.corpus_term_counts(corpus), session.stored(labels, "topic-labels"))
+    topical = F.sort_array(F.collect_list(F.when(F.col("topic") != "", F.col("affinity"))), asc=False)
+    by_doc = affinities.groupBy("doc_id").agg(topical.alias("topical"), F.max(F.when(F.col("topic") == "", F.col("affinity"))).alias("other"))
+    values = F.array(*(F.coalesce(value, F.lit(0.0)) for value in (F.get("topical", F.lit(0)), F.get("topical", F.lit(1)), F.col("other"))))
+    rows = session.stored(corpus.doc_ids.join(by_doc, "doc_id", "left").select("doc_id", values.alias("values")), "topic-affinities")
+    return L.train_yes_or_no(rows, checks, "on_topic")(rows)
+
+
 LATENT_FEATURES = 1 << 16
 
 

@@ -188,7 +188,7 @@ def searched_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_terms(spark, tables_dir).where(F.col("term").isNotNull()).select("query_id", F.col("term").alias("word"))
 
 
-def _searched_counts(corpus: Corpus, searched: DataFrame) -> DataFrame:
+def searched_counts(corpus: Corpus, searched: DataFrame) -> DataFrame:
     """`(doc_id, word, word_count, doc_size, doc_freq)` of the searched words only; sizes count all tokens."""
     tokens = C.tokenize(corpus.rows).join(searched.select("word").distinct(), "word", "left_semi")
     counts = C.term_counts(tokens)
@@ -207,7 +207,7 @@ def search_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     """`(query_id, rank, doc_id, score)`: the k best documents per search, by the sum of their scores for its terms."""
     corpus, searched = read_chunk_corpus(spark, tables_dir), searched_words(spark, tables_dir)
     weight = weights.tfidf(num_docs=C.num_docs_column(corpus.num_docs()))
-    return best_documents(searched, _searched_counts(corpus, searched).select("word", "doc_id", weight.alias("weight")), k)
+    return best_documents(searched, searched_counts(corpus, searched).select("word", "doc_id", weight.alias("weight")), k)
 
 
 def bm25_search_ranking(spark: SparkSession, tables_dir: str, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -216,7 +216,7 @@ def bm25_search_ranking(spark: SparkSession, tables_dir: str, k: int = 10, k1: f
     num_docs = C.num_docs_column(corpus.num_docs())
     average_size = corpus.rows.agg(F.sum(token_count("text")).cast("double").alias("n")).scalar() / num_docs
     weight = weights.bm25(num_docs, average_size, k1, b)
-    return best_documents(searched, _searched_counts(corpus, searched).select("word", "doc_id", weight.alias("weight")), k)
+    return best_documents(searched, searched_counts(corpus, searched).select("word", "doc_id", weight.alias("weight")), k)
 
 
 def sublinear_tf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

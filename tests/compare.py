@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "corpus_entries", "corpus_lines", "doc_chunks", "doc_changes", "doc_topics",
-    "term_count_lines", "doc_size_lines", "search_terms", "phrase_searches", "documents",
+    "term_count_lines", "doc_size_lines", "search_terms", "search_judgments", "phrase_searches", "documents",
 ]
 
 

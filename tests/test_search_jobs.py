@@ -107,3 +107,21 @@ def test_search_corrections(spark, sf001):
     assert rows and not any(row.word in known for row in rows)
     some = sorted(rows)[::5]
     assert [tuple(row) for row in some] == [_closest(row.word, known) for row in some]
+
+
+def test_search_quality_matches_reference_sql(spark, sf001):
+    assert_same_rows(search_jobs.search_quality(spark, sf001), sf001, search_jobs_sql.SEARCH_QUALITY_SQL)
+
+
+def test_ranks_count_the_hits_before(spark):
+    near = 0.5 * (1 + 1e-15)
+    hits = [("a", 1, 5, 0.5), ("a", 1, 6, near), ("a", 1, 7, 0.9), ("a", 1, 8, 0.0), ("a", 1, 9, 0.0), ("b", 1, 6, 0.1), ("a", 2, 6, 9.0)]
+    hits = spark.createDataFrame(hits, "method string, query_id long, doc_id long, score double")
+    wanted = spark.createDataFrame([(1, 6), (1, 7), (1, 9), (1, 99)], "query_id long, doc_id long")
+    assert sorted(map(tuple, search_jobs.ranks_of(hits, wanted).collect())) == [("a", 1, 6, 3), ("a", 1, 7, 1), ("a", 1, 9, 5), ("b", 1, 6, 1)]
+
+
+def test_the_last_verdict_counts(spark):
+    given = [(1, 1, 1, True, 5), (2, 1, 1, False, 6), (3, 1, 2, False, 5), (4, 1, 2, True, 5), (5, 1, 2, None, 9), (6, 2, 2, None, 1)]
+    given = spark.createDataFrame(given, "judgment_id long, query_id long, doc_id long, relevant boolean, judged_at int")
+    assert sorted(map(tuple, search_jobs.latest_judgments(given).collect())) == [(1, 1, False), (1, 2, True)]

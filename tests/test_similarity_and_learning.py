@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from termweights.operators import learning as L
@@ -10,7 +11,7 @@ from termweights.operators import scoring as S
 from termweights.operators import similarity as SIM
 from termweights.operators.components import connected_components
 from termweights.plans import learning_jobs, similarity_jobs, similarity_jobs_sql
-from termweights.sources.tables import read_chunk_corpus
+from termweights.sources.tables import read_chunk_corpus, read_table
 from tests.compare import duckdb_rows
 
 
@@ -213,3 +214,21 @@ def test_many_copies_form_one_cluster(spark, tmp_out):
     clusters = similarity_jobs.near_duplicate_clusters(spark, tmp_out).collect()
     assert {(r.cluster_id, r.cluster_size) for r in clusters} == {(0, len(clusters))}
     assert {r.doc_id for r in clusters} >= set(range(300)) and not {r.doc_id for r in clusters} & {301, 302}
+
+
+def test_off_topic_documents_on_held_out_checks(spark, sf001):
+    found = learning_jobs.off_topic_documents(spark, sf001, holdout=F.col("doc_id") % 5 == 0)
+    assert found.count() == read_chunk_corpus(spark, sf001).doc_ids.count() and not found.where("on_topic is null").count()
+    checks = read_table(spark, sf001, "topic_checks").where("doc_id % 5 = 0 and on_topic is not null").select("doc_id", F.col("on_topic").alias("truth"))
+    right = checks.join(found, "doc_id").groupBy("truth").agg(F.avg((F.col("truth") == F.col("on_topic")).cast("int")).alias("share")).collect()
+    assert len(right) == 2 and sum(row.share for row in right) / 2 >= 0.75
+
+
+def test_a_label_does_not_judge_its_own_document(spark):
+    counts = [(1, "Sail,", 1), (1, "only", 1), (2, "sail", 2), (3, "law", 1), (4, "sail", 1), (4, "law", 1), (5, "-", 1)]
+    counts = spark.createDataFrame(counts, "doc_id long, word string, word_count long")
+    labels = spark.createDataFrame([(1, "sailing"), (2, "sailing"), (3, "courts")], "doc_id long, topic string")
+    found = {(row.doc_id, row.topic): row.affinity for row in L.topic_affinities(counts, labels, prior=0.5).collect()}
+    # Document 3 alone has told of courts, and document 1 alone has "only".
+    assert found[3, "courts"] == 0 and found[4, "courts"] > 0 and found[4, "sailing"] > 0
+    assert found[2, "sailing"] == pytest.approx(2 * found[1, "sailing"])

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from termweights.plans import directory_jobs_sql, stored_jobs_sql
-from termweights.streaming import change_stream, frequency_stream, line_stream
+from termweights.plans import directory_jobs_sql, search_jobs_sql, stored_jobs_sql
+from termweights.streaming import alert_stream, change_stream, frequency_stream, line_stream
 from tests.compare import assert_same_rows
 
 LINE = "line_id long, file_name string, byte_offset long, line string, read_at string"
@@ -100,3 +100,21 @@ def test_maintained_frequencies_match_reference_sql(spark, sf001, tmp_out):
 
 def test_drift_matches_reference_sql(spark, sf001, tmp_out):
     assert_same_rows(line_stream.score_drift_by_day(spark, sf001, tmp_out), sf001, directory_jobs_sql.SCORE_DRIFT_BY_DAY_SQL)
+
+
+def test_alerts_come_once_for_every_upsert_that_holds_all_words(spark, tmp_out):
+    searches = [(1, "b  a b"), (2, "c"), (3, " "), (4, None), (5, "a missing"), (6, "A")]
+    add_rows(spark, tmp_out, "search_terms", searches, "query_id long, query_text string")
+    schema = "change_id long, doc_id long, op string, text string, changed_at string, received_at string"
+    day = "2026-01-03 00:00:00"
+    first = [(1, 7, " UPSERT", "a x b", day, day), (2, 7, "upsert", "a c", day, day), (3, 8, "delete", None, day, day), (4, 8, "upsert", None, day, day)]
+    add_rows(spark, tmp_out, "doc_changes", first, schema)
+    assert alert_stream.search_alerts(spark, tmp_out, tmp_out + "/out").count() == 2
+    add_rows(spark, tmp_out, "doc_changes", [first[0], first[0], (5, 7, "upsert", "b c a", "2026-01-01 00:00:00", day)], schema)
+    for _ in range(2):
+        rows = alert_stream.search_alerts(spark, tmp_out, tmp_out + "/out").select("query_id", "change_id", "doc_id").collect()
+        assert sorted(map(tuple, rows)) == [(1, 1, 7), (1, 5, 7), (2, 2, 7), (2, 5, 7)]
+
+
+def test_alerts_match_reference_sql(spark, sf001, tmp_out):
+    assert_same_rows(alert_stream.search_alerts(spark, sf001, tmp_out), sf001, search_jobs_sql.SEARCH_ALERTS_SQL)
