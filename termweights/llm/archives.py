@@ -13,6 +13,7 @@ archives and holds one record at a time.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from datetime import datetime
@@ -32,8 +33,10 @@ ARC_FIELDS = {
 RECORD_END = "\r\n\r\n"
 RECORD_TYPE = (
     "record_id string, record_type string, url string, date string, ip string, content_type string, "
-    "refers_to string, http_head binary, payload binary, payload_bytes long, payload_digest string"
+    "refers_to string, http_head binary, payload binary, payload_bytes long, payload_digest string, problem string"
 )
+#: What a record header starts with, and how it states a length.
+URL, LENGTH = re.compile(rb"[A-Za-z][A-Za-z0-9+.-]*:\S"), re.compile(rb"[0-9]{1,18}")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -81,35 +84,51 @@ def _split_http(content: bytes) -> tuple[bytes, bytes]:
     return content[:end], content[end:]
 
 
-def _record(record_id: str, kind: str, url: str, date: str, ip: str, content_type: str, content: bytes, refers_to: str | None = None, digest: str | None = None) -> tuple:
+def _record(
+    record_id: str, kind: str, url: str, date: str | None, ip: str, content_type: str, content: bytes,
+    refers_to: str | None = None, digest: str | None = None, problem: str | None = None,
+) -> tuple:
     head, payload = _split_http(content)
-    return record_id, kind, url, date, ip, content_type, refers_to, head, payload, len(payload), digest or hashlib.sha256(payload).hexdigest()
+    return record_id, kind, url, date, ip, content_type, refers_to, head, payload, len(payload), digest or hashlib.sha256(payload).hexdigest(), problem
+
+
+def _legacy_header(line: bytes, fields: tuple[str, ...]) -> tuple[dict[str, str], str | None, str | None]:
+    """The fields of a header line with its URL, its date as WARC writes it, and what is wrong with the line, if anything."""
+    # Counted from the end, as URLs in old archives may hold spaces.
+    url, *values = line.rsplit(b" ", len(fields))
+    header = {name: value.decode("utf-8", "replace") for name, value in zip(("url", *fields), (url, *values))}
+    if len(values) < len(fields) or not URL.match(url):
+        return header, None, "no record header"
+    if not LENGTH.fullmatch(values[-1]):
+        return header, None, "no length"
+    try:
+        return header, datetime.strptime(header["date"][:14].ljust(14, "0"), "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ"), None
+    except ValueError:
+        return header, None, "no date"
 
 
 def _legacy_records(file: int, stream: _Stream) -> Iterator[tuple]:
-    fields = ARC_FIELDS[1]
+    fields, lost = ARC_FIELDS[1], False
     while (line := stream.line()) is not None:
-        if not line.strip():
+        if not (line := line.rstrip()):
             continue
         start = stream.at
-        url = line.split(b" ", 1)[0]
-        if url.startswith(b"filedesc://"):
-            # The version block: its own header is of the first version, its first line states the file's.
-            _, _, date, _, length = line.rsplit(b" ", 4)
-            content = stream.read(int(length))
-            fields = ARC_FIELDS[int(content.split(b" ", 1)[0])]
-            kind, ip, content_type = "warcinfo", "", "text/plain"
-        else:
-            # Counted from the end, as URLs in old archives may hold spaces.
-            url, *values = line.rsplit(b" ", len(fields))
-            header = dict(zip(fields, values))
-            date, ip, content_type = header["date"], header["ip"].decode(), header["content_type"].decode("utf-8", "replace")
-            content = stream.read(int(header["length"]))
-            kind = "response" if content.startswith(b"HTTP/") else "resource"
-        when = datetime.strptime(date.decode()[:14].ljust(14, "0"), "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
-        name = url.decode("utf-8", "replace")
-        record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{file} {start} {when} {name}").urn
-        yield _record(record_id, kind, name, when, ip, content_type, content)
+        # The version block: its own header is of the first version, its first line states the file's.
+        is_block = line.startswith(b"filedesc://")
+        header, date, problem = _legacy_header(line, ARC_FIELDS[1] if is_block else fields)
+        if lost and problem:
+            continue
+        # Without a length, the lines up to the next sound header belong to this record.
+        lost = problem in ("no record header", "no length")
+        content = b"" if lost else stream.read(int(header["length"]))
+        kind = "response" if content.startswith(b"HTTP/") else "resource"
+        if is_block and not lost:
+            version = content.split(b" ", 1)[0].decode("utf-8", "replace")
+            stated = {str(number): names for number, names in ARC_FIELDS.items()}.get(version)
+            kind, fields, problem = "warcinfo", stated or fields, problem if stated else "unknown version"
+        record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{file} {start} {date} {header['url']}").urn
+        ip, content_type = ("", "text/plain") if is_block else (header.get("ip", ""), header.get("content_type", ""))
+        yield _record(record_id, "invalid" if problem else kind, header["url"], date, ip, content_type, content, problem=problem)
 
 
 def _records(_: int, stream: _Stream) -> Iterator[tuple]:
@@ -166,7 +185,10 @@ def read_legacy_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of gzip-compressed ARC files as RECORD_TYPE, version blocks (`warcinfo`) included.
 
     `payload` is the document without its HTTP header. A record cut short by
-    the end of its file holds what there is.
+    the end of its file holds what there is. Records that can't be read are
+    `invalid`, and `problem` says why: `no record header`, `no length` (both
+    without payload; reading goes on at the next sound header), `no date` or
+    `unknown version`.
     """
     return _read(spark, folder, _legacy_records)
 
@@ -196,7 +218,7 @@ def mark_revisits(records: DataFrame, order: Column, least_bytes: int = 100) ->
 
 
 def write_archives(records: DataFrame, folder: str) -> None:
-    """Write RECORD_TYPE rows as gzip-compressed WARC files, one for each partition. Revisits keep their HTTP header only."""
+    """Write RECORD_TYPE rows as gzip-compressed WARC files, one for each partition. Revisits keep their HTTP header only; invalid records are left out."""
     revisit, response = F.col("record_type") == "revisit", F.length("http_head") > 0
     block = F.when(revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
 
@@ -219,4 +241,4 @@ def write_archives(records: DataFrame, folder: str) -> None:
     )
     # The text writer puts bytes down as they are, and ends each record as the format asks.
     text = F.concat(header.cast("binary"), block).cast("string")
-    records.select(text.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
+    records.where("problem is null").select(text.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
