@@ -42,3 +42,11 @@ def test_best_documents_of_searches(spark, collection, small_blocks):
     searched, scores = _frames(spark, collection, SEARCHES)
     found = matching.best_documents(searched, scores, 9).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.doc_id) for r in found] == [(query, doc) for query, words in SEARCHES.items() for doc in _ranked(collection, words)[:9]]
+
+
+def test_a_common_word_makes_no_row_for_each_document(spark, collection):
+    searched, scores = _frames(spark, collection, SEARCHES)
+    asked = matching.asked_words(searched)
+    words = matching.number_words(asked)
+    docs = matching.pack(scores.withColumnRenamed("doc_id", "id"), words)
+    assert matching.best_of_blocks(matching.pack(asked, words), docs, 3).count() <= 3 * len(SEARCHES)
