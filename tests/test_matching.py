@@ -7,6 +7,7 @@ import random
 import pytest
 
 from termweights.operators import matching
+from termweights.operators import similarity as SIM
 
 
 @pytest.fixture()
@@ -50,3 +51,16 @@ def test_a_common_word_makes_no_row_for_each_document(spark, collection):
     words = matching.number_words(asked)
     docs = matching.pack(scores.withColumnRenamed("doc_id", "id"), words)
     assert matching.best_of_blocks(matching.pack(asked, words), docs, 3).count() <= 3 * len(SEARCHES)
+
+
+def test_pairs_and_neighbours_across_blocks(spark, collection, small_blocks):
+    rows = [(doc, word, weight, 1) for doc, words in collection.items() for word, weight in words.items()]
+    vectors = SIM.unit_vectors(spark.createDataFrame(rows, "doc_id long, word string, tfidf double, doc_freq long")).cache()
+    norm = {doc: sum(w * w for w in words.values()) ** 0.5 for doc, words in collection.items()}
+    cosine = {(a, b): sum(w * collection[b].get(word, 0) for word, w in collection[a].items()) / norm[a] / norm[b] for a in norm for b in norm if a != b}
+    for least in (0.5, 0.9):
+        assert {(r.doc_a, r.doc_b) for r in SIM.similar_pairs(vectors, least).collect()} == {pair for pair, c in cosine.items() if c >= least and pair[0] < pair[1]}
+    near = {(r.doc_id, r.rank): r.neighbor_id for r in SIM.nearest_neighbours(vectors, 4).collect()}
+    for doc in norm:
+        best = sorted((b for a, b in cosine if a == doc), key=lambda b: (-round(cosine[doc, b], 12), b))[:4]
+        assert [near[doc, rank] for rank in range(1, 5)] == best
