@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from termweights.functions import weights
 from termweights.operators import counts as C
-from termweights.operators.ranking import highest, top_k
+from termweights.operators.matching import best_documents
+from termweights.operators.ranking import top_k
 from termweights.operators.scoring import with_sorted_position
 
 BLOCK = 128
@@ -53,10 +54,22 @@ def read_postings(blocks: DataFrame, *keep: str) -> DataFrame:
     return postings.select(*keep, F.col("_p.doc_id").alias("doc_id"), (weights.term_frequency(F.col("_p.word_counts"), F.col("_p.doc_sizes")) * F.col("idf")).alias("weight"))
 
 
-def _sums(blocks: DataFrame, chosen: DataFrame) -> DataFrame:
-    """`(query_id, doc_id, score)` summed over the chosen `(query_id, word, block)`."""
-    opened = blocks.join(chosen.select("query_id", "word", "block"), ["word", "block"])
-    return read_postings(opened, "query_id").groupBy("query_id", "doc_id").agg(F.sum("weight").alias("score"))
+def _bars(blocks: DataFrame, searched: DataFrame, k: int, opened_first: int) -> DataFrame:
+    """`(query_id, word, _bar)`: the highest score that a word's block must have to hold one of the k best documents of a search.
+
+    The `opened_first` best blocks of each searched word give a score that the
+    k-th best document reaches at least; other words of the search can add
+    their highest scores.
+    """
+    heads = blocks.select("word", "block", "max_tfidf").join(searched.select("word").distinct(), "word", "left_semi")
+    first = top_k(heads, ["word"], [F.desc("max_tfidf"), F.asc("block")], opened_first)
+    opened = blocks.join(first.select("word", "block"), ["word", "block"], "left_semi")
+    least = best_documents(searched, read_postings(opened, "word"), k).where(F.col("rank") == k).select("query_id", F.col("score").alias("_least"))
+    tops = searched.select("query_id", "word").join(first.where("rank = 1").select("word", F.col("max_tfidf").alias("_top")), "word")
+    together = tops.groupBy("query_id").agg(F.sum("_top").alias("_tops"))
+    # Sums that differ only by the order of their addition count as equal, so a block just below the bound stays.
+    bar = F.coalesce(F.col("_least") - 1e-9 - F.col("_tops") + F.col("_top"), F.lit(0.0))
+    return tops.join(together, "query_id").join(least, "query_id", "left").select("query_id", "word", bar.alias("_bar"))
 
 
 def needed_blocks(blocks: DataFrame, searched: DataFrame, k: int, opened_first: int = 2) -> DataFrame:
@@ -65,20 +78,15 @@ def needed_blocks(blocks: DataFrame, searched: DataFrame, k: int, opened_first:
     Reads only the blocks' highest scores, but for the `opened_first` best
     blocks of each searched word.
     """
-    heads = blocks.select("word", "block", "max_tfidf").join(searched.select("query_id", "word"), "word")
-    tops = heads.groupBy("query_id", "word").agg(F.max("max_tfidf").alias("_top"))
-    together = tops.groupBy("query_id").agg(F.sum("_top").alias("_tops"))
-    reach = F.col("max_tfidf") + F.col("_tops") - F.col("_top")
-    bounded = heads.join(tops, ["query_id", "word"]).join(together, "query_id").withColumn("_reach", reach)
-    first = top_k(bounded, ["query_id", "word"], [F.desc("max_tfidf"), F.asc("block")], opened_first)
-    least = top_k(_sums(blocks, first), ["query_id"], [F.desc("score"), F.asc("doc_id")], k).where(F.col("rank") == k)
-    # Sums that differ only by the order of their addition count as equal, so a block just below the bound stays.
-    enough = F.col("_least").isNull() | (F.col("_reach") >= F.col("_least") - 1e-9)
-    return bounded.join(least.select("query_id", F.col("score").alias("_least")), "query_id", "left").where(enough).select("query_id", "word", "block")
+    heads = blocks.select("word", "block", "max_tfidf").join(_bars(blocks, searched, k, opened_first), "word")
+    return heads.where(F.col("max_tfidf") >= F.col("_bar")).select("query_id", "word", "block")
 
 
-def search_blocks(blocks: DataFrame, searched: DataFrame, k: int = 10) -> DataFrame:
-    """`(query_id, rank, doc_id, score)`: the k documents with the largest summed scores for each search's distinct words."""
-    sums = _sums(blocks, needed_blocks(blocks, searched, k))
-    ranked = top_k(sums, ["query_id"], [highest("score"), F.asc("doc_id")], k)
-    return ranked.select("query_id", F.col("rank").cast("int"), "doc_id", "score")
+def search_blocks(blocks: DataFrame, searched: DataFrame, k: int = 10, opened_first: int = 2) -> DataFrame:
+    """`(query_id, rank, doc_id, score)`: the k documents with the largest summed scores for each search's distinct words.
+
+    A block is opened once if any search needs it, however many do.
+    """
+    lowest = _bars(blocks, searched, k, opened_first).groupBy("word").agg(F.min("_bar").alias("_bar"))
+    opened = blocks.join(lowest, "word").where(F.col("max_tfidf") >= F.col("_bar"))
+    return best_documents(searched, read_postings(opened, "word"), k)

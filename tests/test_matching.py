@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from termweights.operators import matching
+from termweights.operators import matching, posting_blocks
 from termweights.operators import similarity as SIM
 
 
@@ -64,3 +64,12 @@ def test_pairs_and_neighbours_across_blocks(spark, collection, small_blocks):
     for doc in norm:
         best = sorted((b for a, b in cosine if a == doc), key=lambda b: (-round(cosine[doc, b], 12), b))[:4]
         assert [near[doc, rank] for rank in range(1, 5)] == best
+
+
+def test_blocks_are_opened_once_for_all_searches(spark, collection):
+    searched, scores = _frames(spark, collection, {1: ["all"], 2: ["all", "w1"], 3: ["all", "w2"]})
+    scores = scores.selectExpr("word", "doc_id", "1L as word_count", "2L as doc_size", "4L as doc_freq", "0.5 * ln(2D) as tfidf")
+    blocks = posting_blocks.build_blocks(scores, 8, size=16).cache()
+    found = posting_blocks.search_blocks(blocks, searched, 2).orderBy("query_id", "rank").collect()
+    same = {doc: dict.fromkeys(words, 1.0) for doc, words in collection.items()}
+    assert [(r.query_id, r.doc_id) for r in found] == [(q, doc) for q, words in ((1, ["all"]), (2, ["all", "w1"]), (3, ["all", "w2"])) for doc in _ranked(same, words)[:2]]
