@@ -8,6 +8,7 @@ import pytest
 
 from termweights.operators import matching, posting_blocks
 from termweights.operators import similarity as SIM
+from termweights.plans import search_jobs
 
 
 @pytest.fixture()
@@ -73,3 +74,14 @@ def test_blocks_are_opened_once_for_all_searches(spark, collection):
     found = posting_blocks.search_blocks(blocks, searched, 2).orderBy("query_id", "rank").collect()
     same = {doc: dict.fromkeys(words, 1.0) for doc, words in collection.items()}
     assert [(r.query_id, r.doc_id) for r in found] == [(q, doc) for q, words in ((1, ["all"]), (2, ["all", "w1"]), (3, ["all", "w2"])) for doc in _ranked(same, words)[:2]]
+
+
+def test_ranks_of_relevant_documents(spark, collection, small_blocks):
+    searched, scores = _frames(spark, collection, SEARCHES)
+    rng = random.Random(5)
+    wanted = {(query, doc) for query, words in SEARCHES.items() for doc in rng.sample(_ranked(collection, words), 5 if query != 102 else 0)}
+    relevant = spark.createDataFrame(list(wanted), "query_id long, doc_id long")
+    hits = search_jobs._hits(searched, scores.selectExpr("doc_id as id", "word", "weight as tfidf"), relevant, "tfidf").cache()
+    ranks = {(r.query_id, r.doc_id): r.rank for r in search_jobs.ranks_of(hits, relevant).collect()}
+    assert ranks == {(query, doc): _ranked(collection, SEARCHES[query]).index(doc) + 1 for query, doc in wanted}
+    assert hits.groupBy("query_id").count().agg({"count": "max"}).first()[0] < 100
