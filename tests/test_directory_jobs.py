@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termweights.corpus import Corpus
 from termweights.operators import frequency_model
 from termweights.plans import directory_jobs, directory_jobs_sql
-from termweights.sources import listing
+from termweights.sources import listing, stage_text
 from tests.compare import assert_same_rows, duckdb_rows
 
 CHECKED = [
@@ -96,3 +96,13 @@ def test_approx_vocabulary_size_within_two_percent(spark, sf001):
     est = directory_jobs.approx_vocabulary_size(spark, sf001).collect()[0][0]
     exact = duckdb_rows(sf001, directory_jobs_sql.CORPUS_SUMMARY_SQL)[0][4]
     assert abs(est - exact) <= 0.02 * exact
+
+
+def test_lines_are_made_after_sorting(spark, tmp_out, monkeypatch):
+    # A line repeats its key, so sorting both would shuffle and store every key twice.
+    sorted_columns, position = [], stage_text.with_sorted_position
+    monkeypatch.setattr(stage_text, "with_sorted_position", lambda df, *names: sorted_columns.append(df.columns) or position(df, *names))
+    rows = spark.createDataFrame([("b", "x", 2, 0.5), ("a", "y", 1, 0.0)], "doc_id string, word string, word_count long, tfidf double")
+    assert [r.line for r in stage_text.write_scores(rows, tmp_out + "/scores").rows.orderBy("line_no").collect()] == ["a@y\t0.0", "b@x\t0.5"]
+    assert [r.line for r in stage_text.write_term_counts(rows, tmp_out + "/counts").rows.orderBy("line_no").collect()] == ["x@b\t2", "y@a\t1"]
+    assert sorted_columns == [["doc_word", "tfidf"], ["_key", "word_count"]]
