@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the similarity jobs, by brute force.
 
 The dot products are taken over every pair of documents sharing a word,
-which is what the prefix-filtered Spark plans must reproduce.
+which is what the Spark plans must reproduce.
 """
 
 from termweights.plans.table_jobs_sql import CHUNK_SCORES_CTE
