@@ -76,9 +76,9 @@ def resume_from_term_counts(
     root = _root(spark, "resume_from_term_counts", output_root)
     loaded = stage_text.load_term_count_lines(_lines(spark, tables_dir, "term_count_lines"))
     quarantine(loaded.rejected, root + "/quarantine")
-    sized = C.with_doc_size(loaded.rows)
-    scores = S.score(sized, _valid_docs(loaded.rows) if num_docs is None else num_docs)
-    stage_text.write_doc_sizes(sized, root + "/DocSize")
+    counts = session.stored(loaded.rows, "loaded-counts")
+    scores = session.stored(S.score_counts(counts, _valid_docs(counts) if num_docs is None else num_docs), "scores")
+    stage_text.write_doc_sizes(scores, root + "/DocSize")
     stage_text.write_scores(scores.select("doc_id", "word", "tfidf"), root + "/TFIDF")
     return scores
 
@@ -94,7 +94,9 @@ def resume_from_doc_sizes(
     root = _root(spark, "resume_from_doc_sizes", output_root)
     loaded = stage_text.load_doc_size_lines(_lines(spark, tables_dir, "doc_size_lines"))
     quarantine(loaded.rejected, root + "/quarantine")
-    scores = S.score(loaded.rows, _valid_docs(loaded.rows) if num_docs is None else num_docs)
+    # Checked and parsed once; scores, their folder and the result all start from these rows.
+    sized = session.stored(loaded.rows, "loaded-sizes")
+    scores = session.stored(S.score(sized, _valid_docs(sized) if num_docs is None else num_docs), "scores")
     stage_text.write_scores(scores.select("doc_id", "word", "tfidf"), root + "/TFIDF")
     return scores
 

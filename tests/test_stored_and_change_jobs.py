@@ -87,3 +87,11 @@ def test_sparse_vectors_hold_every_score(spark, small_tables):
     vectors = table_jobs.sparse_document_vectors(spark, small_tables).collect()
     assert all(list(r.term_ids) == sorted(r.term_ids) for r in vectors)
     assert {(r.doc_id, words[i]): w for r in vectors for i, w in zip(r.term_ids, r.weights)} == scores
+
+
+def test_resumed_scores_are_not_parsed_again_when_read(spark, tmp_out):
+    lines = spark.createDataFrame([(1, "x@a\t1/2"), (2, "y@a\t1/2"), (3, "x@b\t1/1"), (4, "no line")], "row_id long, line string")
+    lines.write.parquet(tmp_out + "/doc_size_lines.parquet")
+    scores = stored_jobs.resume_from_doc_sizes(spark, tmp_out, output_root=tmp_out + "/out")
+    assert not [file for file in scores.inputFiles() if "doc_size_lines" in file]
+    assert sorted((r.doc_id, r.word, r.doc_freq) for r in scores.collect()) == [("a", "x", 2), ("a", "y", 1), ("b", "x", 2)]
