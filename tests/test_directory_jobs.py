@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from termweights.corpus import Corpus
 from termweights.operators import frequency_model
-from termweights.plans import directory_jobs, directory_jobs_sql
+from termweights.plans import directory_jobs, directory_jobs_sql, pipeline
 from termweights.sources import listing, stage_text
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -106,3 +108,22 @@ def test_lines_are_made_after_sorting(spark, tmp_out, monkeypatch):
     assert [r.line for r in stage_text.write_scores(rows, tmp_out + "/scores").rows.orderBy("line_no").collect()] == ["a@y\t0.0", "b@x\t0.5"]
     assert [r.line for r in stage_text.write_term_counts(rows, tmp_out + "/counts").rows.orderBy("line_no").collect()] == ["x@b\t2", "y@a\t1"]
     assert sorted_columns == [["doc_word", "tfidf"], ["_key", "word_count"]]
+
+
+def test_lines_are_the_same_without_numbers(spark, tmp_out, monkeypatch):
+    rows = [(f"d{i % 7} {'x' * (i % 3)}", word, i + 1, 99, i / 7) for i, word in enumerate(["a", "a@b", "a!", "b", "é", "a@"] * 9)]
+    rows = spark.createDataFrame(rows, "doc_id string, word string, word_count long, doc_size long, tfidf double").dropDuplicates(["doc_id", "word"])
+    writers = {"counts": stage_text.write_term_counts, "sizes": stage_text.write_doc_sizes, "scores": stage_text.write_scores}
+
+    def lines(folder):
+        files = sorted(Path(tmp_out, folder).glob("part-*"))
+        return "".join(file.read_text(encoding="utf-8") for file in files).splitlines()
+
+    for name, write in writers.items():
+        write(rows, f"{tmp_out}/{name}", number=True)
+    # Numbering stores the sorted rows; a scoring run needs none of that.
+    monkeypatch.setattr(stage_text, "with_sorted_position", None)
+    for name, write in writers.items():
+        write(rows, f"{tmp_out}/{name}-only")
+        assert lines(f"{name}-only") == lines(name)
+    pipeline.run(Corpus(rows.select("doc_id", F.col("word").alias("text")), rows.select("doc_id").distinct()), f"{tmp_out}/run")
