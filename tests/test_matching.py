@@ -6,9 +6,10 @@ import random
 
 import pytest
 
+from termweights.corpus import corpus_from_rows
 from termweights.operators import matching, posting_blocks
 from termweights.operators import similarity as SIM
-from termweights.plans import search_jobs
+from termweights.plans import search_jobs, table_jobs
 
 
 @pytest.fixture()
@@ -54,6 +55,13 @@ def test_a_common_word_makes_no_row_for_each_document(spark, collection):
     assert matching.best_of_blocks(matching.pack(asked, words), docs, 3).count() <= 3 * len(SEARCHES)
 
 
+def test_searched_documents_keep_only_searched_words(spark):
+    rows = spark.createDataFrame([(1, "a b b"), (1, "c b"), (2, "c c"), (3, None), (4, "a")], "doc_id long, text string")
+    words = spark.createDataFrame([("a", 0), ("b", 1)], "word string, term long")
+    found = {row.id: (row.doc_size, dict(zip(row.terms, row.counts))) for row in table_jobs.searched_documents(corpus_from_rows(rows), words).collect()}
+    assert found == {1: (5, {0: 1, 1: 3}), 4: (1, {0: 1})}
+
+
 def test_pairs_and_neighbours_across_blocks(spark, collection, small_blocks):
     rows = [(doc, word, weight, 1) for doc, words in collection.items() for word, weight in words.items()]
     vectors = SIM.unit_vectors(spark.createDataFrame(rows, "doc_id long, word string, tfidf double, doc_freq long")).cache()
