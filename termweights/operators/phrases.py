@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweights.functions.tokens import token_array
@@ -31,32 +31,58 @@ def word_pairs(rows: DataFrame) -> DataFrame:
     return counted.join(firsts, "first_word").join(seconds, "second_word").select("first_word", "second_word", "pair_count", "doc_freq", lift.alias("lift"))
 
 
-def position_index(rows: DataFrame) -> DataFrame:
-    """`(word, row_id, doc_id, positions)`: where each token stands in the rows `(row_id, doc_id, text)`; row ids must be unique."""
-    tokens = rows.select("row_id", "doc_id", F.posexplode(token_array("text")).alias("_at", "word"))
-    return tokens.groupBy("word", "row_id", "doc_id").agg(F.collect_list("_at").alias("positions"))
+def _steps(tokens: Column) -> Column:
+    """Each token with the next one (`''` after the last), as structs `(word, next)`."""
+    steps = F.arrays_zip(tokens.alias("word"), F.slice(tokens, F.lit(2), F.size(tokens)).alias("next"))
+    return F.transform(steps, lambda step: F.struct(step["word"].alias("word"), F.coalesce(step["next"], F.lit("")).alias("next")))
+
+
+def _asked(phrases: DataFrame) -> DataFrame:
+    return phrases.select("phrase_id", token_array("phrase").alias("tokens")).where(F.size("tokens") > 0)
+
+
+def _asked_steps(asked: DataFrame) -> DataFrame:
+    """`(tokens, offset, word, next)`: the neighbours that make up each phrase; a phrase of one token is followed by any."""
+    steps = asked.select("tokens").distinct().select("tokens", F.posexplode(_steps(F.col("tokens"))).alias("offset", "_step"))
+    steps = steps.select("tokens", "offset", "_step.word", "_step.next")
+    return steps.where((F.size("tokens") == 1) | (F.col("next") != ""))
+
+
+def position_index(rows: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
+    """`(word, next, row_id, doc_id, positions)`: where each token stands in the rows `(row_id, doc_id, text)`; row ids must be unique.
+
+    Positions are given for every `next` token, and under `next = ''` whatever
+    follows. With `phrases` only what these need is indexed, so the other
+    tokens are never shuffled.
+    """
+    tokens = rows.select("row_id", "doc_id", F.posexplode(_steps(token_array("text"))).alias("_at", "_step"))
+    tokens = tokens.select("row_id", "doc_id", "_at", "_step.word", F.explode(F.array_distinct(F.array("_step.next", F.lit("")))).alias("next"))
+    if phrases is not None:
+        wanted = stored(_asked_steps(_asked(phrases)).select("word", "next").distinct(), "phrase-words")
+        tokens = tokens.join(wanted, ["word", "next"], "left_semi")
+    return tokens.groupBy("word", "next", "row_id", "doc_id").agg(F.collect_list("_at").alias("positions"))
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """`(phrase_id, doc_id, occurrences)`: where the tokens of `phrases (phrase_id, phrase)` stand next to each other.
 
-    Each phrase is looked up by the word that the fewest rows hold. The other
-    words are then looked for at the places which that one suggests, so a
-    common word's positions are only read in rows that hold the rare one.
+    Each phrase is looked up by the two neighbours that the fewest rows hold.
+    Its other neighbours are then looked for at the places which those suggest,
+    so phrases of common words are only tried where two of them meet.
     Phrases without tokens have no rows; equal phrases are searched for once.
     """
-    asked = phrases.select("phrase_id", token_array("phrase").alias("tokens")).where(F.size("tokens") > 0)
-    words = asked.select("tokens").distinct().select("tokens", F.posexplode("tokens").alias("offset", "word"))
-    used = index.join(words.select("word").distinct(), "word", "left_semi")
-    spread = used.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    known = words.join(spread, "word", "left")
-    rarest = known.groupBy("tokens").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "word")).alias("rarest"))
-    anchors = rarest.where("rarest.n > 0").select("tokens", "rarest.word", F.col("rarest.offset").alias("own"))
-    starts = used.join(anchors, "word").select("tokens", "own", "row_id", "doc_id", F.explode("positions").alias("at"))
+    asked, key = _asked(phrases), ["word", "next"]
+    steps = _asked_steps(asked)
+    used = index.join(steps.select(key).distinct(), key, "left_semi")
+    spread = used.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    known = steps.join(spread, key, "left")
+    rarest = known.groupBy("tokens").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", *key)).alias("rarest"))
+    anchors = rarest.where("rarest.n > 0").select("tokens", "rarest.word", "rarest.next", F.col("rarest.offset").alias("own"))
+    starts = used.join(anchors, key).select("tokens", "own", "row_id", "doc_id", F.explode("positions").alias("at"))
     starts = starts.select("tokens", "own", "row_id", "doc_id", (F.col("at") - F.col("own")).alias("start")).where("start >= 0")
 
-    others = starts.where(F.size("tokens") > 1).select("*", F.posexplode("tokens").alias("offset", "word")).where("offset != own")
-    held = others.join(used.select("word", "row_id", "positions"), ["word", "row_id"]).where(F.array_contains("positions", F.col("start") + F.col("offset")))
-    whole = held.groupBy("tokens", "row_id", "doc_id", "start").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == F.size("tokens") - 1)
-    found = whole.select("tokens", "doc_id").unionByName(starts.where(F.size("tokens") == 1).select("tokens", "doc_id"))
+    others = starts.where(F.size("tokens") > 2).join(steps, "tokens").where("offset != own")
+    held = others.join(used.select(*key, "row_id", "positions"), [*key, "row_id"]).where(F.array_contains("positions", F.col("start") + F.col("offset")))
+    whole = held.groupBy("tokens", "row_id", "doc_id", "start").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == F.size("tokens") - 2)
+    found = whole.select("tokens", "doc_id").unionByName(starts.where(F.size("tokens") <= 2).select("tokens", "doc_id"))
     return found.groupBy("tokens", "doc_id").agg(F.count(F.lit(1)).alias("occurrences")).join(asked, "tokens").select("phrase_id", "doc_id", "occurrences")

@@ -74,6 +74,14 @@ def test_phrases_overlap_and_stay_within_a_row(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 1, 2), (2, 1, 2), (3, 1, 4), (3, 2, 1), (4, 1, 3), (8, 1, 1)]
 
 
+def test_only_neighbours_in_phrases_are_indexed(spark):
+    rows = spark.createDataFrame([(1, 1, "a b c a c"), (2, 1, "b a")], "row_id long, doc_id long, text string")
+    typed = spark.createDataFrame([(1, "a b c"), (2, "c")], "phrase_id long, phrase string")
+    index = phrases.position_index(rows, typed)
+    assert sorted((r.word, r.next, r.row_id, sorted(r.positions)) for r in index.collect()) == [("a", "b", 1, [0]), ("b", "c", 1, [1]), ("c", "", 1, [2, 4])]
+    assert sorted(map(tuple, phrases.find_phrases(index, typed).collect())) == [(1, 1, 1), (2, 1, 2)]
+
+
 def _distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
