@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from termweights import session
 from termweights.corpus import corpus_from_rows
 from termweights.operators import matching, posting_blocks
 from termweights.operators import similarity as SIM
@@ -75,6 +76,16 @@ def test_pairs_and_neighbours_across_blocks(spark, collection, small_blocks):
         assert [near[doc, rank] for rank in range(1, 5)] == best
 
 
+def test_blocks_meet_without_being_copied(spark, collection, small_blocks, capsys):
+    searched, scores = _frames(spark, collection, SEARCHES)
+    words = matching.number_words(scores)
+    docs = session.stored(matching.pack(scores.withColumnRenamed("doc_id", "id"), words), "documents")
+    for found in (matching.pairs_above(docs, 0.5), matching.best_of_blocks(matching.pack(matching.asked_words(searched), words), docs, 3)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "MapInArrow" in plan and "Exchange" not in plan
+
+
 def test_blocks_are_opened_once_for_all_searches(spark, collection):
     searched, scores = _frames(spark, collection, {1: ["all"], 2: ["all", "w1"], 3: ["all", "w2"]})
     scores = scores.selectExpr("word", "doc_id", "1L as word_count", "2L as doc_size", "4L as doc_freq", "0.5 * ln(2D) as tfidf")
